@@ -65,12 +65,21 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_frame(folder: str, sql: str) -> pd.DataFrame:
+    """Run SQL in DuckDB; dates stay dates (Arrow path), maps become key-value lists."""
+    result = duck(folder).sql(sql).arrow()
+    table = result.read_all() if hasattr(result, "read_all") else result
+    return table.to_pandas()
+
+
 def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return None
+        if value.is_integer() and abs(value) < 2 ** 53:
+            return int(value)
         return round(value, 9)
     if value is pd.NaT:
         return None
@@ -112,7 +121,7 @@ def rows_of(pdf: pd.DataFrame, cols) -> list:
 def assert_same_rows(spark_df, duck_sql: str, folder: str, columns=None):
     """The Spark result equals the DuckDB result as a multiset of rows."""
     a = spark_df.toPandas()
-    b = duck(folder).sql(duck_sql).df()
+    b = duck_frame(folder, duck_sql)
     cols = columns or list(a.columns)
     assert list(b.columns) == list(a.columns), (list(a.columns), list(b.columns))
     ra, rb = rows_of(a, cols), rows_of(b, cols)
