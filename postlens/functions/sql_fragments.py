@@ -52,8 +52,13 @@ DEDUP_POSTS_CTE = r"""posts AS (
 
 def parsed_cte(name: str, source_cte: str) -> str:
     """Adds ``j``: the payload when it is a valid JSON object, else null."""
-    return (f"{name} AS (SELECT *, CASE WHEN json_valid(additional_data) AND json_type(additional_data) = 'OBJECT' "
-            f"THEN additional_data END AS j FROM {source_cte})")
+    return f"{name} AS (SELECT *, {json_object_or_null('additional_data')} AS j FROM {source_cte})"
+
+
+def json_object_or_null(text: str) -> str:
+    """The text when it is a valid JSON object, else null (never raises on malformed text)."""
+    return (f"(CASE WHEN (CASE WHEN json_valid({text}) THEN json_type({text}) = 'OBJECT' ELSE false END) "
+            f"THEN {text} END)")
 
 
 POPULARITY_TEXT = json_string("popularity")
