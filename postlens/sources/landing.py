@@ -23,6 +23,16 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def landing_file(path: Column) -> Column:
+    """The landing file a row came from.
+
+    Spark writers store one landing file as a folder of part files
+    (``.../memes_<ms>.json/part-...``); the folder is the landing file then.
+    """
+    folder = F.regexp_extract(path, r"^(.*/memes_[^/]*)/[^/]*$", 1)
+    return F.when(folder != "", folder).otherwise(path)
+
+
 def batch_time(path: Column) -> Column:
     """Batch time: the first digit run of the file name (not of the folders), as epoch milliseconds."""
     millis = F.regexp_extract(file_name(path), r"(\d+)", 1).try_cast("bigint")
@@ -81,3 +91,23 @@ def dedup_posts(batches: DataFrame) -> DataFrame:
     )
     best = keyed.groupBy("id").agg(F.min("s").alias("s"))
     return best.select("id", *[F.col(f"s.row.{c}").alias(c) for c in cols if c != "id"])
+
+
+ENVELOPE_SCHEMA = ", ".join(f"{c} string" for c in ENVELOPE_COLUMNS)
+
+
+def read_landing(spark, folder: str) -> DataFrame:
+    """Landed JSON-lines files under ``folder`` as the landed-posts table (envelope + ``batch_file``).
+
+    The schema is declared, so malformed lines become null fields instead of
+    a schema-inference pass over every file.
+    """
+    rows = spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True).json(folder)
+    return rows.select(*ENVELOPE_COLUMNS, landing_file(F.col("_metadata.file_path")).alias("batch_file"))
+
+
+def write_landing_batch(rows: DataFrame, folder: str, batch_ms: int) -> str:
+    """Land rows as one JSON-lines batch file ``memes_<epoch ms>.json`` under ``folder``."""
+    path = f"{folder.rstrip('/')}/memes_{batch_ms}.json"
+    rows.select(*ENVELOPE_COLUMNS).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return path
