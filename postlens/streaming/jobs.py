@@ -25,8 +25,9 @@ from postlens.operators.virality import place_against_snapshot
 from postlens.plans import jobs
 from postlens.plans.store import ArtefactStore
 from postlens.session import checkpoint_root, prepare
-from postlens.sources.landing import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, batch_time, dedup_posts, landing_file
-from postlens.streaming.replay import land_in_order
+from postlens.sources.landing import (
+    ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, batch_time, dedup_posts, landing_file, write_landing_batch)
+from postlens.streaming.replay import batch_times, land_in_order
 
 WATERMARK = "5 hours"
 WINDOW = "1 hour"
@@ -94,9 +95,23 @@ def run_hourly_volume(spark: SparkSession, landing: str, root: str) -> DataFrame
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts per source and UTC hour window as batches stream in, late rows dropped by a 5-hour watermark."""
-    landing = replayed_landing(spark, folder)
-    return run_hourly_volume(spark, landing, stream_root(spark, folder, "hourly_volume"))
+    """Posts per source and UTC hour window as batches stream in, late rows dropped by a 5-hour watermark.
+
+    Batches are landed one at a time and the stream runs after each, as it
+    does when hourly files arrive: between arrivals Spark advances the
+    watermark, so each batch is filtered by the watermark of all earlier
+    batches.
+    """
+    root = stream_root(spark, folder, "hourly_volume")
+    landing = f"{root}/landing"
+    batches = load_batches(prepare(spark), folder)
+    result = None
+    for ms in batch_times(batches):
+        write_landing_batch(batches.filter(F.unix_millis("batch_ts") == ms), landing, ms)
+        result = run_hourly_volume(spark, landing, root)
+    if result is None:
+        return spark.createDataFrame([], "window_start timestamp, source string, n bigint")
+    return result
 
 
 # ---------------------------------------------------------------- dedup
