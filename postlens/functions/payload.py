@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 SOURCES = ("reddit", "twitter", "imgur", "memedroid")
 
-HASHTAG = T.StructType([T.StructField("text", T.StringType()), T.StructField("indices", T.ArrayType(T.IntegerType()))])
-
 REDDIT_PAYLOAD = T.StructType([
     T.StructField("date", T.DoubleType()),
     T.StructField("title", T.StringType()),
@@ -30,7 +28,9 @@ TWITTER_PAYLOAD = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("favorite_count", T.LongType()),
     T.StructField("retweet_count", T.LongType()),
-    T.StructField("hashtags", T.ArrayType(HASHTAG)),
+    # Hashtags land as objects {text, indices} from the search API, or as
+    # plain texts from envelopes assembled here; both read as text.
+    T.StructField("hashtags", T.ArrayType(T.StringType())),
 ])
 
 IMGUR_PAYLOAD = T.StructType([
@@ -74,6 +74,11 @@ MEMEDROID_ZONE = "Europe/Warsaw"
 POPULARITY_PATTERN = r"^(\d+)%\((\d+)\)$"
 
 
+def hashtag_texts(hashtags: Column) -> Column:
+    """Texts of a hashtag list whose items are ``{"text": ...}`` objects or plain strings."""
+    return F.transform(hashtags, lambda h: F.when(h.startswith("{"), F.get_json_object(h, "$.text")).otherwise(h))
+
+
 def parse_payload(source: str, json_col: str = "additional_data") -> Column:
     """Parse a payload with its source's schema; malformed JSON or a mistyped field gives null."""
     return F.from_json(F.col(json_col), PAYLOAD_SCHEMAS[source])
@@ -163,7 +168,7 @@ def tag_list_column() -> Column:
     """Tags as stored: memedroid tag-map values and twitter hashtag texts; null for other sources."""
     return (
         F.when(F.col("source") == "memedroid", F.map_values(F.col("memedroid_payload.tags")))
-        .when(F.col("source") == "twitter", F.transform(F.col("twitter_payload.hashtags"), lambda h: h["text"]))
+        .when(F.col("source") == "twitter", hashtag_texts(F.col("twitter_payload.hashtags")))
     )
 
 

@@ -235,3 +235,26 @@ FIGURES = (
 def figure_tables(view: DataFrame) -> dict[str, DataFrame]:
     """All ten figure tables from one serving view."""
     return {name: build(view) for name, build in FIGURES}
+
+
+def refresh_figures(view: DataFrame, folder: str) -> DataFrame:
+    """Recompute the ten figure tables from one materialised view and write them under ``folder``.
+
+    Returns every written row as (figure, row) with the row as JSON text.
+    """
+    from postlens.session import materialise
+    fixed = materialise(view)
+    out = None
+    for name, table in figure_tables(fixed).items():
+        path = f"{folder.rstrip('/')}/{name}"
+        table.write.mode("overwrite").parquet(path)
+        written = view.sparkSession.read.parquet(path)
+        rows = written.select(F.lit(name).alias("figure"), F.to_json(F.struct(*written.columns)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly recompute of all ten dashboard figure tables from the serving store."""
+    from postlens.session import work_folder
+    return refresh_figures(_view(spark, folder), work_folder(spark, "dashboard"))

@@ -33,7 +33,7 @@ def window_bounds_micros(pulled_at: Column) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- reddit
 
-def reddit_envelopes(listings: DataFrame, limit: int = REDDIT_LISTING_LIMIT) -> DataFrame:
+def reddit_envelopes(listings: DataFrame, limit: int = REDDIT_LISTING_LIMIT, keep_pull: bool = False) -> DataFrame:
     """Listing rows of each pull's window, scanning newest first and stopping at the first older post.
 
     The stop position per pull is one grouped ``min`` (one row per pull);
@@ -53,7 +53,8 @@ def reddit_envelopes(listings: DataFrame, limit: int = REDDIT_LISTING_LIMIT) ->
         F.concat(F.date_format("pulled_at", "yyyyMMddHH"), F.lpad(F.col("position").cast("string"), 6, "0"))
         .alias("id"),
         "url", url_extension(F.col("url")).alias("extension"), F.lit("reddit").alias("source"),
-        F.col("created_utc").alias("date"), "title", F.col("score").alias("upvotes"), "upvote_ratio")
+        F.col("created_utc").alias("date"), "title", F.col("score").alias("upvotes"), "upvote_ratio",
+        *(["pulled_at"] if keep_pull else []))
 
 
 def ingest_reddit(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,3 +191,58 @@ SELECT image_id,
          CASE WHEN json_type(response, '$.textAnnotations') = 'ARRAY'
               THEN json_extract_string(response, '$.textAnnotations[0].description') END, ''), chr(10), ' ') END AS text
 FROM checked"""
+
+
+# ---------------------------------------------------------------- envelopes
+
+def _json(*cols) -> Column:
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+
+
+def assemble(reddit: DataFrame, imgur: DataFrame, twitter: DataFrame, memedroid: DataFrame,
+             ocr: DataFrame) -> DataFrame:
+    """The seven-field envelope of every collector row, with recognised text and the stored image path.
+
+    Inputs are the collector outputs (with ``pulled_at``) and the text per
+    image id; the payload becomes JSON text with the source's fields.
+    """
+    parts = [
+        reddit.select("id", "url", "extension", "source", "pulled_at",
+                      _json("date", "title", "upvotes", "upvote_ratio").alias("additional_data")),
+        imgur.select("id", "url", "extension", "source", "pulled_at",
+                     _json("title", "datetime", "views", "ups", "downs", "points", "nsfw").alias("additional_data")),
+        twitter.select("id", "url", "extension", "source", "pulled_at",
+                       _json(F.col("id").cast("bigint").alias("id"),
+                             F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+                             "text", "favorite_count", "retweet_count", "hashtags").alias("additional_data")),
+        memedroid.select("id", "url", "extension", "source", "pulled_at",
+                         _json("title", "tags", "date", "popularity").alias("additional_data")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    texts = ocr.select(F.col("image_id").alias("id"), F.col("text"))
+    return rows.join(texts, "id", "left").select(
+        "id", "url", F.concat(F.lit("images/"), "id", F.lit("."), "extension").alias("image_path"),
+        "extension", "source", "text", "additional_data", "pulled_at")
+
+
+def assemble_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Collector rows of all four sources merged with recognised text into envelopes, landed as batches."""
+    from postlens.operators.gallery import articles_of, fields_of, memedroid_envelopes
+    from postlens.session import work_folder
+    from postlens.sources.landing import ENVELOPE_COLUMNS, land_batches, read_landing
+    spark = prepare(spark)
+    pages = read_table(spark, folder, "gallery_pages")
+    fields = fields_of(articles_of(pages))
+    memedroid = memedroid_envelopes(fields, keep_pull=True)
+    envelopes = assemble(
+        reddit_envelopes(read_table(spark, folder, "reddit_listings"), keep_pull=True),
+        imgur_envelopes(read_table(spark, folder, "imgur_albums")),
+        twitter_envelopes(read_table(spark, folder, "tweets")),
+        memedroid,
+        ocr_texts(read_table(spark, folder, "ocr_results")))
+    # Each pull lands as the batch of its hour.
+    landing = work_folder(spark, "assembled_landing")
+    land_batches(envelopes.withColumn("batch_ms", F.unix_millis(F.date_trunc("hour", "pulled_at"))), landing)
+    return read_landing(spark, landing).select(*ENVELOPE_COLUMNS)

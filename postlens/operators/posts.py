@@ -70,7 +70,7 @@ def typed_twitter(batches: DataFrame) -> DataFrame:
     return (batches.filter(F.col("source") == "twitter").select("*", p)
             .filter(F.col("p.favorite_count") > P.THRESHOLDS["twitter"][1])
             .select("id", "p.created_at", F.col("p.text").alias("text"), "p.favorite_count", "p.retweet_count",
-                    F.transform("p.hashtags", lambda h: h["text"]).alias("hashtags")))
+                    P.hashtag_texts(F.col("p.hashtags")).alias("hashtags")))
 
 
 def twitter_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def twitter_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 TWITTER_HASHTAG_TEXTS = ("(CASE WHEN json_type(j, '$.hashtags') = 'ARRAY' THEN "
                          "list_transform(CAST(json_extract(j, '$.hashtags') AS JSON[]), "
-                         "lambda h: CASE WHEN json_type(h, '$.text') = 'VARCHAR' THEN json_extract_string(h, '$.text') END) END)")
+                         "lambda h: CASE WHEN json_type(h) = 'VARCHAR' THEN json_extract_string(h, '$') WHEN json_type(h, '$.text') = 'VARCHAR' THEN json_extract_string(h, '$.text') END) END)")
 
 TWITTER_POSTS_SQL = f"""WITH {PARSED_BATCH_ROWS_CTES}
 SELECT id, {json_string('created_at')} AS created_at, {json_string('text')} AS text,
@@ -172,7 +172,7 @@ def widen(batches: DataFrame) -> DataFrame:
         for out, field in fields:
             value = F.col(f"{P.payload_column(source)}.{field}")
             if source == "twitter" and field == "hashtags":
-                value = F.transform(value, lambda h: h["text"])
+                value = P.hashtag_texts(value)
             cols.append(value.alias(f"{source}_{out}"))
     return rows.select(*cols)
 

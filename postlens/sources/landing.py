@@ -19,8 +19,8 @@ BATCH_PREFIX = "memes_"
 
 
 def file_name(path: Column) -> Column:
-    """Last segment of a landing path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    """Last segment of a landing path (a ``batch=`` folder prefix written by partitioned writers dropped)."""
+    return F.regexp_replace(F.regexp_extract(path, r"([^/]*)$", 1), r"^[A-Za-z_]+=", "")
 
 
 def landing_file(path: Column) -> Column:
@@ -29,7 +29,7 @@ def landing_file(path: Column) -> Column:
     Spark writers store one landing file as a folder of part files
     (``.../memes_<ms>.json/part-...``); the folder is the landing file then.
     """
-    folder = F.regexp_extract(path, r"^(.*/memes_[^/]*)/[^/]*$", 1)
+    folder = F.regexp_extract(path, r"^(.*/(?:[A-Za-z_]+=)?memes_[^/]*)/[^/]*$", 1)
     return F.when(folder != "", folder).otherwise(path)
 
 
@@ -111,3 +111,14 @@ def write_landing_batch(rows: DataFrame, folder: str, batch_ms: int) -> str:
     path = f"{folder.rstrip('/')}/memes_{batch_ms}.json"
     rows.select(*ENVELOPE_COLUMNS).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return path
+
+
+def land_batches(rows: DataFrame, folder: str) -> None:
+    """Land rows as JSON-lines batches, one ``memes_<batch_ms>.json`` per value of ``batch_ms``.
+
+    One write job; each batch is one folder (``batch=memes_<ms>.json``) of
+    part files, which the readers above treat as one landing file.
+    """
+    named = rows.withColumn("batch", F.concat(F.lit(BATCH_PREFIX), F.col("batch_ms").cast("string"), F.lit(".json")))
+    named.select(*ENVELOPE_COLUMNS, "batch").write.mode("overwrite").partitionBy("batch") \
+        .option("ignoreNullFields", "false").json(folder)
