@@ -21,9 +21,13 @@ def _view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def share_by(view: DataFrame, key: str) -> DataFrame:
+    """Counts per key with each key's share of the total.
+
+    The total is a window over the grouped counts (one row per key), so the
+    view is aggregated once.
+    """
     counts = view.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = view.agg(F.count(F.lit(1))).scalar()
-    return counts.withColumn("share", F.col("n") / total)
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
 def source_share_of(view: DataFrame) -> DataFrame:
@@ -66,11 +70,17 @@ DAILY_SOURCE_COUNTS_SQL = f"""WITH {SERVING_VIEW_CTES}
 SELECT source, CAST(meme_datetime AS DATE) AS day, count(*) AS n FROM view GROUP BY 1, 2"""
 
 
+def _hourly_with_days(view: DataFrame) -> DataFrame:
+    """(source, hour, n, days): one aggregation of the view by (source, day, hour); the number of
+    distinct days over the whole view comes from that small table."""
+    by_day = view.groupBy("source", F.to_date("meme_datetime").alias("day"),
+                          F.hour("meme_datetime").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    days = by_day.agg(F.count_distinct("day")).scalar()
+    return by_day.groupBy("source", "hour").agg(F.sum("n").cast("bigint").alias("n")).withColumn("days", days)
+
+
 def hourly_source_average_of(view: DataFrame) -> DataFrame:
-    days = view.agg(F.count_distinct(F.to_date("meme_datetime"))).scalar()
-    counts = view.groupBy("source", F.hour("meme_datetime").cast("int").alias("hour")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("average", F.col("n") / days)
+    return _hourly_with_days(view).select("source", "hour", "n", (F.col("n") / F.col("days")).alias("average"))
 
 
 def hourly_source_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,12 +137,10 @@ FROM daily"""
 
 
 def cumulative_hourly_average_of(view: DataFrame) -> DataFrame:
-    days = view.agg(F.count_distinct(F.to_date("meme_datetime"))).scalar()
-    hourly = view.groupBy("source", F.hour("meme_datetime").cast("int").alias("hour")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+    hourly = _hourly_with_days(view)
     w = Window.partitionBy("source").orderBy(F.col("hour").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    running = hourly.select("source", "hour", F.sum("n").over(w).cast("bigint").alias("cumulative"))
-    return running.withColumn("cumulative_average", F.col("cumulative") / days)
+    running = hourly.select("source", "hour", "days", F.sum("n").over(w).cast("bigint").alias("cumulative"))
+    return running.select("source", "hour", "cumulative", (F.col("cumulative") / F.col("days")).alias("cumulative_average"))
 
 
 def cumulative_hourly_average(spark: SparkSession, folder: str) -> DataFrame:

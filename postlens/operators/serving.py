@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.session import prepare
+from postlens.session import materialise, prepare
 from postlens.sources.tables import read_table
 
 POSTS_ENDPOINT = "memes"
@@ -178,7 +178,11 @@ class ServingStore:
     """The serving tables derived from one submissions table and the sources table."""
 
     def __init__(self, submissions: DataFrame, sources: DataFrame):
-        self.posts_full, self.sources, self.post_rejects = load_posts_from(submissions, sources)
+        posts_full, sources_table, self.post_rejects = load_posts_from(submissions, sources)
+        # Stored posts feed the score and label loads and the view; write them
+        # once (one row per post) instead of re-deriving them from the log.
+        self.posts_full = materialise(posts_full)
+        self.sources = materialise(sources_table)
         self.posts = self.posts_full.select("meme_id", "url", "image_path", "source_id", "meme_datetime")
         self.scores, self.score_rejects = load_scores_from(submissions, self.posts_full)
         self.clusters, self.cluster_rejects = load_clusters_from(submissions, self.posts_full)
