@@ -259,3 +259,85 @@ STREAM_LAND_BATCHES_SQL = f"""WITH {BATCH_ROWS_CTE}
 SELECT id, url, image_path, extension, source, text, additional_data, batch_ts FROM batch_rows
 WHERE id IS NOT NULL AND source IN ('reddit', 'twitter', 'imgur', 'memedroid')
   AND coalesce(CASE WHEN json_valid(additional_data) THEN json_type(additional_data) = 'OBJECT' END, false)"""
+
+
+# ---------------------------------------------------------------- serving load
+
+SUBMISSION_SCHEMA = "request_id bigint, received_at timestamp, endpoint string, body string"
+
+
+def _insert_posts(batch: DataFrame, stored_posts: DataFrame | None,
+                  sources: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(posts first stored by this slice, source names first seen here, refused post records)."""
+    from postlens.operators import serving as SV
+    fresh, table, rejects = SV.load_posts_from(batch, sources)
+    added_sources = table.join(sources.select("name"), "name", "left_anti")
+    if stored_posts is None:
+        return fresh, added_sources, rejects
+    repeat = fresh.join(stored_posts.select("meme_id"), "meme_id", "left_semi")
+    rejects = rejects.unionByName(
+        repeat.select("request_id", F.lit(SV.POSTS_ENDPOINT).alias("endpoint"), F.lit("duplicate").alias("reason")))
+    return fresh.join(stored_posts.select("meme_id"), "meme_id", "left_anti"), added_sources, rejects
+
+
+def _insert_children(batch: DataFrame, endpoint: str, parents: DataFrame,
+                     stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(scores or labels first stored by this slice, refused records of that endpoint)."""
+    from postlens.operators import serving as SV
+    loader = SV.load_scores_from if endpoint == SV.SCORES_ENDPOINT else SV.load_clusters_from
+    kept, refused = loader(batch, parents)
+    if stored is None:
+        return kept, refused
+    stored_ids = stored.select("meme_id")
+    again = batch.filter(F.col("endpoint") == endpoint).select(
+        "request_id", F.get_json_object("body", "$.id").alias("meme_id")) \
+        .join(kept.join(stored_ids, "meme_id", "left_semi").select("meme_id"), "meme_id", "left_semi") \
+        .join(refused.select("request_id"), "request_id", "left_anti")
+    refused = refused.unionByName(again.select("request_id", F.lit(endpoint).alias("endpoint"),
+                                               F.lit("duplicate").alias("reason")))
+    return kept.join(stored_ids, "meme_id", "left_anti"), refused
+
+
+def run_serving_load(spark: SparkSession, landing: str, sources: DataFrame, root: str) -> DataFrame:
+    """Apply the API log to the serving tables as it streams in; every table is written per batch id.
+
+    Records of earlier slices always arrived earlier, so an id stored before
+    wins over every record of the current slice; a retried slice rewrites
+    only the folders of its batch id.
+    """
+    from postlens.operators import serving as SV
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        batch = df.persist()
+        stored = {t: _earlier(spark, f"{root}/{t}", batch_id) for t in ("posts", "sources", "scores", "clusters")}
+        stored = {t: (v.drop("batch_id") if v is not None else None) for t, v in stored.items()}
+        known_sources = sources.select("source_id", "name")
+        if stored["sources"] is not None:
+            known_sources = known_sources.unionByName(stored["sources"].select("source_id", "name"))
+        posts, added_sources, rejects = _insert_posts(batch, stored["posts"], known_sources)
+        posts.write.mode("overwrite").parquet(f"{root}/posts/batch_id={batch_id}")
+        added_sources.write.mode("overwrite").parquet(f"{root}/sources/batch_id={batch_id}")
+        parents = spark.read.parquet(f"{root}/posts").filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        for endpoint, name in ((SV.SCORES_ENDPOINT, "scores"), (SV.CLUSTERS_ENDPOINT, "clusters")):
+            kept, refused = _insert_children(batch, endpoint, parents, stored[name])
+            kept.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+            rejects = rejects.unionByName(refused)
+        rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+        batch.unpersist()
+
+    stream = (spark.readStream.schema(SUBMISSION_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).json(landing))
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/posts").select("meme_id", "url", "image_path", "source_id", "meme_datetime")
+
+
+def stream_serving_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted records applied to the serving tables as they arrive, in arrival order."""
+    from postlens.sources.tables import read_table
+    from postlens.streaming.replay import land_records_in_order
+    spark = prepare(spark)
+    root = stream_root(spark, folder, "serving_load")
+    submissions = read_table(spark, folder, "api_submissions")
+    land_records_in_order(submissions.select("request_id", "received_at", "endpoint", "body"),
+                          f"{root}/landing", "received_at", slice_unit="quarter")
+    return run_serving_load(spark, f"{root}/landing", read_table(spark, folder, "source_names"), f"{root}/work")

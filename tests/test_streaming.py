@@ -47,3 +47,12 @@ def test_stream_score_outputs(spark, sf0001):
     out = S.stream_score(spark, sf0001)
     assert out.filter((F.col("upvotes_centile") < 0) | (F.col("upvotes_centile") > 1)).count() == 0
     assert out.count() == out.select("meme_id").distinct().count()
+
+
+def test_serving_stream_equals_batch_load(spark, sf0001):
+    from postlens.operators import serving
+    posts = S.stream_serving_load(spark, sf0001)
+    assert_same_rows(posts, serving.LOAD_SERVING_POSTS_SQL, sf0001)
+    work = S.stream_root(spark, sf0001, "serving_load") + "/work"
+    assert_same_rows(spark.read.parquet(work + "/scores").drop("batch_id"), serving.LOAD_SERVING_SCORES_SQL, sf0001)
+    assert_same_rows(spark.read.parquet(work + "/rejects").drop("batch_id"), serving.SUBMISSION_REJECTS_SQL, sf0001)
