@@ -9,6 +9,7 @@ another one needs.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own scratch folder is shared by all its tasks.
+        root = tempfile.mkdtemp(prefix="postlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
