@@ -57,9 +57,22 @@ def reddit_envelopes(listings: DataFrame, limit: int = REDDIT_LISTING_LIMIT, kee
         *(["pulled_at"] if keep_pull else []))
 
 
+def write_by_batch_hour(envelopes: DataFrame, path: str) -> None:
+    """Write envelopes as JSON lines, one folder per (batch hour of the pull, source)."""
+    (envelopes.withColumn("batch_hour", F.date_format(F.date_trunc("hour", "pulled_at"), "yyyyMMddHH"))
+     .drop("pulled_at").write.mode("errorifexists").partitionBy("batch_hour", "source")
+     .option("ignoreNullFields", "false").json(path))
+
+
 def ingest_reddit(spark: SparkSession, folder: str) -> DataFrame:
-    """Reddit listing rows inside each pull's window as envelopes with run-hour + position ids."""
-    return reddit_envelopes(read_table(prepare(spark), folder, "reddit_listings"))
+    """Reddit listing rows inside each pull's window as envelopes with run-hour + position ids.
+
+    The envelopes are also written as JSON lines grouped by batch hour and source.
+    """
+    from postlens.session import work_folder
+    listings = read_table(prepare(spark), folder, "reddit_listings")
+    write_by_batch_hour(reddit_envelopes(listings, keep_pull=True), work_folder(spark, "ingest_reddit"))
+    return reddit_envelopes(listings)
 
 
 _SQL_EXT = ("CASE WHEN {u} IS NULL THEN NULL WHEN regexp_extract(regexp_extract({u}, '[^/]*$'), '^[^.]*\\.(\\w+)', 1) = '' "
@@ -94,8 +107,14 @@ def imgur_envelopes(albums: DataFrame) -> DataFrame:
 
 
 def ingest_imgur(spark: SparkSession, folder: str) -> DataFrame:
-    """Imgur album images inside each pull's window; siblings carry the album's scores."""
-    return imgur_envelopes(read_table(prepare(spark), folder, "imgur_albums"))
+    """Imgur album images inside each pull's window; siblings carry the album's scores.
+
+    The envelopes are also written as JSON lines grouped by batch hour and source.
+    """
+    from postlens.session import work_folder
+    envelopes = imgur_envelopes(read_table(prepare(spark), folder, "imgur_albums"))
+    write_by_batch_hour(envelopes, work_folder(spark, "ingest_imgur"))
+    return envelopes
 
 
 INGEST_IMGUR_SQL = f"""WITH kept AS (
@@ -129,8 +148,16 @@ def twitter_envelopes(tweets: DataFrame) -> DataFrame:
 
 
 def ingest_twitter(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashtag search results inside each pull's window as twitter envelopes."""
-    return twitter_envelopes(read_table(prepare(spark), folder, "tweets"))
+    """Hashtag search results inside each pull's window as twitter envelopes.
+
+    The envelopes are also written as JSON lines, one folder per hashtag and
+    pull; an existing target is refused rather than overwritten.
+    """
+    from postlens.session import work_folder
+    envelopes = twitter_envelopes(read_table(prepare(spark), folder, "tweets"))
+    (envelopes.withColumn("pull", F.date_format("pulled_at", "yyyyMMddHHmmss"))
+     .write.mode("errorifexists").partitionBy("query_hashtag", "pull").json(work_folder(spark, "ingest_twitter")))
+    return envelopes
 
 
 INGEST_TWITTER_SQL = f"""WITH t AS (

@@ -205,19 +205,34 @@ class ServingStore:
                         "upvotes", "upvotes_centile", "cluster"))
 
 
+def publish_store(spark: SparkSession, folder: str):
+    """Load the submissions and publish the serving tables and the refusals as new table versions."""
+    from postlens.plans.store import TableStore
+    from postlens.session import work_folder
+    store = ServingStore.read(spark, folder)
+    tables = TableStore(spark, work_folder(spark, "serving"))
+    for name, df in (("sources", store.sources), ("posts", store.posts), ("scores", store.scores),
+                     ("clusters", store.clusters), ("rejects", store.rejects())):
+        tables.publish(name, df)
+    return store, tables
+
+
 def load_serving_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts table: the first valid announcement per id, with its source key."""
-    return ServingStore.read(spark, folder).posts
+    """Posts table: the first valid announcement per id, with its source key (written with sources and refusals)."""
+    _, tables = publish_store(spark, folder)
+    return tables.read("posts")
 
 
 def load_serving_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores table: first accepted score per stored post (insert only)."""
-    return ServingStore.read(spark, folder).scores
+    """Scores table: first accepted score per stored post (insert only; refusals kept with reasons)."""
+    _, tables = publish_store(spark, folder)
+    return tables.read("scores")
 
 
 def load_serving_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters table: first accepted label per stored post (insert only)."""
-    return ServingStore.read(spark, folder).clusters
+    """Clusters table: first accepted label per stored post (insert only; refusals kept with reasons)."""
+    _, tables = publish_store(spark, folder)
+    return tables.read("clusters")
 
 
 def submission_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,9 +241,12 @@ def submission_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_serving_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores table in update mode: the latest accepted score per stored post."""
-    store = ServingStore.read(spark, folder)
-    return upsert_scores_from(store.submissions, store.posts_full)
+    """Scores table in update mode: the latest accepted score per stored post, published as a new version."""
+    store, tables = publish_store(spark, folder)
+    upserted = upsert_scores_from(store.submissions, store.posts_full)
+    version = tables.publish("scores", upserted.select("meme_id", "upvotes", "upvotes_centile"))
+    changed = tables.read("scores", version)
+    return changed.join(upserted.select("meme_id", "replaced"), "meme_id")
 
 
 def serving_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,8 +177,13 @@ def centres_of(model: KMeansModel, predictions: DataFrame) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """k-means (k = 7, seed 2137) on the standardised vectors of distinct texts: centres and sizes."""
+    """k-means (k = 7, seed 2137) on the standardised vectors of distinct texts: centres and sizes.
+
+    The fitted model is saved under the shared checkpoint folder, replacing the last one.
+    """
+    from postlens.plans.jobs import default_store_root
     tf = topic_features(spark, folder)
+    tf.kmeans.write().overwrite().save(f"{default_store_root(spark, folder)}/kmeans_model")
     return centres_of(tf.kmeans, tf.kmeans.transform(tf.training_std))
 
 

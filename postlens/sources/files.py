@@ -62,11 +62,13 @@ def split_export_lines(lines: DataFrame, text_col: str = "body", key_col: str =
 
 
 def scan_export_tolerant(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines posted in bulk to the serving API, read tolerantly (well-formed records only)."""
+    """Export lines posted in bulk to the serving API, read tolerantly; rejected lines are kept with a reason."""
     from postlens.session import prepare
     from postlens.sources.tables import read_table
+    from postlens.session import work_folder
     bulk = read_table(prepare(spark), folder, "api_submissions").filter(F.col("endpoint") == "bulk")
-    kept, _ = split_export_lines(bulk)
+    kept, rejected = split_export_lines(bulk)
+    rejected.write.mode("errorifexists").parquet(work_folder(spark, "export_rejects"))
     return kept
 
 
