@@ -1,17 +1,17 @@
 """The front page feed, its filter facets and the post-detail score chart.
 
-``feed_pages`` answers a whole log of feed requests at once.  Requests are
-reduced to distinct filter combinations; each post joins the combinations
-whose cluster and source filters it passes (an equi-join on the filter keys,
-every post expanded to its four key variants) with the centile threshold as
-a residual condition.  Posts are ranked inside each combination with the
-scalable ``ordered_rank`` and requests pick their page with an equi-join on
-(combination, page).
+``feed_pages`` answers a whole log of feed requests at once.  Each post is
+expanded to the four filter classes it belongs to (its cluster and source,
+either one alone, or no filter).  Best and worst requests use one centile
+ranking per class, since a centile threshold only cuts a prefix or suffix
+of that order; newest and oldest requests rank the posts of each requested
+(class, threshold) combination.  Requests then pick their page with an
+equi-join on rank blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.ranking import ordered_rank
@@ -81,46 +81,137 @@ def _order_for(sort_key: str) -> list[Column]:
     return [F.col("meme_datetime").desc_nulls_last(), F.col("meme_id").asc()]
 
 
-def pages_of(requests: DataFrame, view: DataFrame, sources: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    reqs = normalise_requests(requests, view, sources)
-    combos = reqs.select("cat_key", "src_key", "thr", "sort_key").distinct() \
-        .withColumn("combo", F.xxhash64("cat_key", "src_key", "thr", "sort_key"))
+def _class_variants(view: DataFrame) -> DataFrame:
+    """Scored posts under each filter class they belong to: (cluster, source), (any, source),
+    (cluster, any) and (any, any); ``class_key`` names the class."""
     scored = view.filter(F.col("upvotes_centile").isNotNull()).select(
         "meme_id", "meme_datetime", "upvotes_centile", "cluster", "source")
-    # Each post under the four filter-key variants it satisfies.
+    none = F.lit(None).cast("string")
     variants = scored.select("*", F.explode(F.array(
         F.struct(F.col("cluster").alias("k_cat"), F.col("source").alias("k_src")),
-        F.struct(F.lit(None).cast("string").alias("k_cat"), F.col("source").alias("k_src")),
-        F.struct(F.col("cluster").alias("k_cat"), F.lit(None).cast("string").alias("k_src")),
-        F.struct(F.lit(None).cast("string").alias("k_cat"), F.lit(None).cast("string").alias("k_src")),
-    )).alias("k")).select("*", "k.k_cat", "k.k_src").drop("k").dropDuplicates(["meme_id", "k_cat", "k_src"])
-    cond = (variants["k_cat"].eqNullSafe(combos["cat_key"]) & variants["k_src"].eqNullSafe(combos["src_key"])
-            & (variants["upvotes_centile"] >= combos["thr"]))
-    matched = variants.join(combos, cond, "inner").select(
-        "combo", "sort_key", "meme_id", "meme_datetime", "upvotes_centile")
-    order_value = (F.when(F.col("sort_key") == "oldest", F.unix_micros("meme_datetime").cast("double"))
-                   .when(F.col("sort_key") == "best", -F.col("upvotes_centile"))
-                   .when(F.col("sort_key") == "worst", F.col("upvotes_centile"))
-                   .otherwise(-F.unix_micros("meme_datetime").cast("double")))
-    ranked = ordered_rank(matched.withColumn("_v", order_value), ["combo"], ["_v", "meme_id"], "position_all", "matches")
-    ranked = ranked.withColumn("_page", F.ceil(F.col("position_all") / page_size).cast("int"))
-    counts = combos.join(ranked.select("combo", "matches").distinct(), "combo", "left").select(
-        *[F.col(c).alias(f"_k_{c}") for c in ("cat_key", "src_key", "thr", "sort_key")], "combo",
-        F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("matches"), F.lit(0)) / page_size)).cast("int").alias("num_pages"))
-    with_pages = reqs.join(counts, [F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-                                    for c in ("cat_key", "src_key", "thr", "sort_key")])
+        F.struct(none.alias("k_cat"), F.col("source").alias("k_src")),
+        F.struct(F.col("cluster").alias("k_cat"), none.alias("k_src")),
+        F.struct(none.alias("k_cat"), none.alias("k_src")),
+    )).alias("k")).select("meme_id", "meme_datetime", "upvotes_centile", "k.k_cat", "k.k_src")
+    return variants.dropDuplicates(["meme_id", "k_cat", "k_src"]).withColumn("class_key", _class_key("k_cat", "k_src"))
+
+
+def _class_key(cat: str, src: str) -> Column:
+    return F.to_json(F.struct(F.col(cat).alias("c"), F.col(src).alias("s")))
+
+
+def _page_choice(num_pages: Column) -> Column:
+    """The page shown: an integer in [1, num_pages] as is, other integers the last page, anything else page 1."""
     page_text = F.col("page")
-    is_int = page_text.rlike(r"^[+-]?[0-9]+$")
     as_int = page_text.try_cast("bigint")
-    page = (F.when(~F.coalesce(is_int, F.lit(False)), F.lit(1))
-            .when(as_int.isNotNull() & (as_int >= 1) & (as_int <= F.col("num_pages")), as_int)
-            .otherwise(F.col("num_pages"))).cast("int")
-    chosen = with_pages.select("request_id", "combo", "num_pages", page.alias("page"))
-    shown = chosen.join(ranked.select("combo", F.col("_page").alias("page"), "position_all", "meme_id"),
-                        ["combo", "page"])
+    return (F.when(~F.coalesce(page_text.rlike(r"^[+-]?[0-9]+$"), F.lit(False)), F.lit(1))
+            .when(as_int.isNotNull() & (as_int >= 1) & (as_int <= num_pages), as_int)
+            .otherwise(num_pages)).cast("int")
+
+
+def _num_pages(matches: Column, page_size: int) -> Column:
+    return F.greatest(F.lit(1), F.ceil(F.coalesce(matches, F.lit(0)) / page_size)).cast("int")
+
+
+def _threshold_counts(variants: DataFrame, reqs: DataFrame) -> DataFrame:
+    """(class_key, thr, matches = class posts with centile >= thr, below = class posts under thr).
+
+    An as-of lookup over distinct (class, centile) values: threshold rows
+    enter with weight 0 after the posts of an equal centile, and a running
+    sum from the top centile down counts the posts at or above each one.
+    """
+    values = variants.groupBy("class_key", F.col("upvotes_centile").alias("v")).agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("kind", F.lit(0))
+    wanted = reqs.select("class_key", F.col("thr").alias("v")).distinct() \
+        .withColumn("n", F.lit(0).cast("bigint")).withColumn("kind", F.lit(1))
+    w = Window.partitionBy("class_key").orderBy(F.col("v").desc(), F.col("kind").asc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    summed = values.unionByName(wanted).select(
+        "class_key", "v", "kind", F.sum("n").over(w).alias("ge"), F.sum("n").over(Window.partitionBy("class_key")).alias("total"))
+    return summed.filter(F.col("kind") == 1).select(
+        "class_key", F.col("v").alias("thr"), F.col("ge").alias("matches"), (F.col("total") - F.col("ge")).alias("below"))
+
+
+def _centile_pages(reqs: DataFrame, variants: DataFrame, counts: DataFrame, page_size: int) -> DataFrame:
+    """Pages of best and worst requests from one centile ranking per class.
+
+    With the best order (centile desc, id) a threshold keeps a prefix, so a
+    post's position is its class rank.  The worst order (centile asc, id) is
+    derived from the same rank and two per-centile counts; a threshold drops
+    the ``below`` posts in front, so a page spans at most two blocks of the
+    worst ranks and joins on (class, block).
+    """
+    wanted = reqs.filter(F.col("sort_key").isin("best", "worst"))
+    classes = wanted.select("class_key").distinct()
+    members = variants.join(classes, "class_key", "left_semi")
+    ranked = ordered_rank(members, ["class_key"], [F.col("upvotes_centile").desc(), F.col("meme_id").asc()], "r_best")
+    per_value = members.groupBy("class_key", F.col("upvotes_centile")).agg(F.count(F.lit(1)).alias("n_eq"))
+    w_above = Window.partitionBy("class_key").orderBy(F.col("upvotes_centile").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    per_value = per_value.select(
+        "class_key", "upvotes_centile", "n_eq",
+        F.coalesce(F.sum("n_eq").over(w_above), F.lit(0)).alias("gt"),
+        F.sum("n_eq").over(Window.partitionBy("class_key")).alias("total"))
+    ranked = ranked.join(per_value, ["class_key", "upvotes_centile"]).withColumn(
+        "r_worst", F.col("r_best") - F.col("gt") + (F.col("total") - F.col("gt") - F.col("n_eq")))
+    chosen = wanted.join(counts, ["class_key", "thr"], "left").withColumn(
+        "num_pages", _num_pages(F.col("matches"), page_size))
+    chosen = chosen.withColumn("page", _page_choice(F.col("num_pages"))).select(
+        "request_id", "class_key", "sort_key", "num_pages", "page",
+        F.coalesce("matches", F.lit(0)).alias("matches"), F.coalesce("below", F.lit(0)).alias("below"))
+    # First and last rank of the page in the sort's own rank space.
+    offset = F.when(F.col("sort_key") == "worst", F.col("below")).otherwise(F.lit(0))
+    first = offset + (F.col("page") - 1) * page_size + 1
+    last = offset + F.least(F.col("page") * page_size, F.col("matches"))
+    spans = chosen.select("*", first.alias("_lo"), last.alias("_hi")).filter(F.col("_hi") >= F.col("_lo")) \
+        .withColumn("_block", F.explode(F.array_distinct(F.array(
+            F.floor((F.col("_lo") - 1) / page_size), F.floor((F.col("_hi") - 1) / page_size)))))
+    blocks = ranked.select(
+        "class_key", "meme_id", "r_best", "r_worst",
+        F.floor((F.col("r_best") - 1) / page_size).alias("_b_best"),
+        F.floor((F.col("r_worst") - 1) / page_size).alias("_b_worst"))
+    best = spans.filter(F.col("sort_key") == "best").join(
+        blocks.withColumnRenamed("_b_best", "_block").withColumnRenamed("r_best", "_r").drop("_b_worst", "r_worst"),
+        ["class_key", "_block"])
+    worst = spans.filter(F.col("sort_key") == "worst").join(
+        blocks.withColumnRenamed("_b_worst", "_block").withColumnRenamed("r_worst", "_r").drop("_b_best", "r_best"),
+        ["class_key", "_block"])
+    shown = best.unionByName(worst).filter((F.col("_r") >= F.col("_lo")) & (F.col("_r") <= F.col("_hi")))
     return shown.select("request_id", "page", "num_pages",
-                        (F.col("position_all") - (F.col("page") - 1) * page_size).cast("int").alias("position"),
-                        "meme_id")
+                        (F.col("_r") - F.col("_lo") + 1).cast("int").alias("position"), "meme_id")
+
+
+def _time_pages(reqs: DataFrame, variants: DataFrame, counts: DataFrame, page_size: int) -> DataFrame:
+    """Pages of newest and oldest requests: posts are ranked per (class, threshold) combination."""
+    wanted = reqs.filter(F.col("sort_key").isin("newest", "oldest"))
+    combos = wanted.select("class_key", "thr", "sort_key").distinct() \
+        .withColumn("combo", F.xxhash64("class_key", "thr", "sort_key"))
+    matched = variants.join(combos, "class_key").filter(F.col("upvotes_centile") >= F.col("thr"))
+    order_value = F.when(F.col("sort_key") == "oldest", F.unix_micros("meme_datetime")) \
+        .otherwise(-F.unix_micros("meme_datetime"))
+    ranked = ordered_rank(matched.withColumn("_v", order_value), ["combo"], ["_v", "meme_id"], "_r")
+    chosen = wanted.join(counts, ["class_key", "thr"], "left").join(combos, ["class_key", "thr", "sort_key"]) \
+        .withColumn("num_pages", _num_pages(F.col("matches"), page_size))
+    chosen = chosen.withColumn("page", _page_choice(F.col("num_pages"))).select(
+        "request_id", "combo", "num_pages", "page")
+    blocks = ranked.select("combo", "meme_id", "_r", F.ceil(F.col("_r") / page_size).cast("int").alias("page"))
+    return chosen.join(blocks, ["combo", "page"]).select(
+        "request_id", "page", "num_pages", (F.col("_r") - (F.col("page") - 1) * page_size).cast("int").alias("position"),
+        "meme_id")
+
+
+def pages_of(requests: DataFrame, view: DataFrame, sources: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The page of posts each index request shows.
+
+    Best and worst sorts rank each filter class once; only time sorts rank
+    per (class, threshold) combination.  Every step is a join, an
+    aggregation or a scalable rank; no request or class is handled in one task.
+    """
+    reqs = normalise_requests(requests, view, sources).withColumn("class_key", _class_key("cat_key", "src_key"))
+    variants = _class_variants(view)
+    counts = _threshold_counts(variants.join(reqs.select("class_key").distinct(), "class_key", "left_semi"), reqs)
+    return _centile_pages(reqs, variants, counts, page_size).unionByName(
+        _time_pages(reqs, variants, counts, page_size))
 
 
 def feed_pages(spark: SparkSession, folder: str) -> DataFrame:
