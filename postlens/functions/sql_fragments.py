@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that restate the batch, dedup, payload and score rules.
 
-The reference SQL of each query is composed from these fragments and lives
+The DuckDB statement of each query is composed from these fragments and lives
 beside the query's Spark code; tests run it in DuckDB over the same Parquet
 tables and compare.  The SQL reads base columns with DuckDB's own JSON
 functions, so a parsing bug on one side cannot hide on the other.

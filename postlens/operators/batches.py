@@ -1,8 +1,8 @@
 """Batch-level reads and audits of the landing area.
 
-Collection statistics of the reference's notebook and its scraper logs,
-as grouped tables: rows per batch and source, a per-batch pivot, running
-volumes, a per-file audit, plus the scans of all batches and of the newest.
+Collection statistics as grouped tables: rows per batch and source, a
+per-batch pivot, running volumes, a per-file audit, plus the scans of all
+batches and of the newest.
 """
 
 from __future__ import annotations

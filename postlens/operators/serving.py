@@ -254,7 +254,7 @@ def serving_view(spark: SparkSession, folder: str) -> DataFrame:
     return ServingStore.read(spark, folder).view()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _SQL_FIELDS = r"""
 parsed AS (

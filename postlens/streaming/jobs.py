@@ -234,7 +234,7 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     return run_score(spark, replayed_landing(spark, folder), stream_root(spark, folder, "score"))
 
 
-# ---------------------------------------------------------------- batch twins as reference SQL
+# ---------------------------------------------------------------- batch twins as DuckDB statements
 
 STREAM_HOURLY_VOLUME_SQL = f"""WITH {PARSED_BATCH_ROWS_CTES},
 rows AS (

@@ -46,6 +46,7 @@ def test_unique_names_rename_and_stop_words(spark):
 
 
 def test_tag_words_split_and_whole_tags(spark):
+    # A made-up gallery post with a two-word tag and an all-digit tag.
     rows = [("p1", "memedroid", '{"tags": {"tag1": "Office Life", "tag2": "2020"}, "popularity": "90%(1000)"}', "abc")]
     df = spark.createDataFrame(
         [(i, None, None, None, s, t, j, None) for i, s, j, t in rows],

@@ -37,6 +37,7 @@ def test_single_batch_file_and_folder_digits(spark):
 
 def test_multiline_documents_are_permissive(spark):
     folder = _scratch()
+    # Made-up documents: one well-formed array, one truncated object.
     with open(os.path.join(folder, "good.json"), "w") as fh:
         fh.write('[\n {"id": "a", "url": "u1"},\n {"id": "b", "url": "u2"}\n]\n')
     with open(os.path.join(folder, "bad.json"), "w") as fh:
@@ -60,6 +61,7 @@ def test_image_bytes(spark):
 
 
 def test_export_lines_rejects_keep_reasons(spark):
+    # Made-up export lines, including malformed and non-object ones.
     lines = spark.createDataFrame([
         (1, '{"id": "a", "timestamp": 1591269415.7, "upvotes": 3}'), (2, '{"id": "b", "timestamp": "12"}'),
         (3, '{"id": "c", "timestamp": "soon"}'), (4, '[1]'), (5, None), (6, '{"id": "d"'),

@@ -37,6 +37,8 @@ def _submissions(spark, rows):
 
 def test_first_write_wins_and_orphans(spark):
     t = [dt.datetime(2020, 1, 1, 0, m) for m in range(6)]
+    # Made-up API records: a post announced twice, early and late scores, an orphan, a bad timestamp,
+    # an unseen source and a body that is not an object.
     subs = _submissions(spark, [
         (1, t[1], "memes", '{"id": "a", "url": "u", "image_path": "p", "source": "reddit", "meme_timestamp": "10"}'),
         (2, t[2], "memes", '{"id": "a", "url": "u2", "image_path": "p", "source": "reddit", "meme_timestamp": "20"}'),
