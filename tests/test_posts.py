@@ -47,3 +47,36 @@ def test_thresholds_and_popularity(spark):
     assert got["m1"] == (65, False) and got["m2"] == (897, True) and got["m3"] == (None, False)
     assert got["i5"] == (50, False) and got["i6"] == (3, True)
     assert got["bad"] == (None, False) and got["trunc"] == (None, False)
+
+
+def test_event_times_per_source(spark):
+    import datetime as dt
+    # Made-up payloads; the memedroid date is the repeated autumn hour in Warsaw.
+    rows = [("m", "memedroid", '{"date": "2020-10-25 02:30:00"}'), ("t", "twitter", '{"created_at": "2020-07-03 07:44:18"}'),
+            ("r", "reddit", '{"date": 1587383108.9}'), ("i", "imgur", '{"datetime": 1605650350}'),
+            ("x", "twitter", '{"created_at": "yesterday"}')]
+    df = spark.createDataFrame(
+        [(i, None, None, None, s, None, j, None) for i, s, j in rows],
+        "id string, url string, image_path string, extension string, source string, text string, "
+        "additional_data string, batch_ts timestamp")
+    got = {r["id"]: r["event_ts"] for r in posts.score_posts(df).collect()}
+    assert got["m"] == dt.datetime(2020, 10, 25, 0, 30)
+    assert got["t"] == dt.datetime(2020, 7, 3, 7, 44, 18)
+    assert got["r"] == dt.datetime(2020, 4, 20, 11, 45, 8)
+    assert got["i"] == dt.datetime(2020, 11, 17, 21, 59, 10)
+    assert got["x"] is None
+
+
+def test_dedup_with_one_hot_id(spark):
+    import datetime as dt
+    from postlens.sources.landing import dedup_posts
+    # Made-up rows: one id holds a third of all rows across batches, with payload ties.
+    base = dt.datetime(2020, 1, 1)
+    rows = [("hot", None, None, None, "reddit", None, f'{{"upvotes": {i % 7}}}', base + dt.timedelta(hours=i % 5))
+            for i in range(3000)]
+    rows += [(f"id{i}", None, None, None, "reddit", None, "{}", base) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id string, url string, image_path string, extension string, source string, "
+                                     "text string, additional_data string, batch_ts timestamp").repartition(16)
+    out = {r["id"]: r for r in dedup_posts(df).collect()}
+    assert len(out) == 6001
+    assert out["hot"]["batch_ts"] == base and out["hot"]["additional_data"] == '{"upvotes": 0}'
