@@ -14,6 +14,7 @@ the streaming job and return its final output table.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,9 @@ WINDOW = "1 hour"
 
 
 def stream_root(spark: SparkSession, folder: str, job: str) -> str:
+    """A fresh folder for one run of a stream job over one data folder (checkpoint, outputs, landing)."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/postlens/streams/{digest}/{job}"
+    return f"{checkpoint_root(spark)}/postlens/streams/{digest}/{job}/{uuid.uuid4().hex}"
 
 
 def landing_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -331,12 +333,16 @@ def run_serving_load(spark: SparkSession, landing: str, sources: DataFrame, root
     return spark.read.parquet(f"{root}/posts").select("meme_id", "url", "image_path", "source_id", "meme_datetime")
 
 
-def stream_serving_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Posted records applied to the serving tables as they arrive, in arrival order."""
+def stream_serving_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Posted records applied to the serving tables as they arrive, in arrival order.
+
+    ``root`` (default: a fresh folder) receives the landing files, the
+    checkpoint and the tables under ``<root>/work``.
+    """
     from postlens.sources.tables import read_table
     from postlens.streaming.replay import land_records_in_order
     spark = prepare(spark)
-    root = stream_root(spark, folder, "serving_load")
+    root = root or stream_root(spark, folder, "serving_load")
     submissions = read_table(spark, folder, "api_submissions")
     land_records_in_order(submissions.select("request_id", "received_at", "endpoint", "body"),
                           f"{root}/landing", "received_at", slice_unit="quarter")

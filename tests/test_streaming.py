@@ -43,6 +43,12 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
     assert vol.exceptAll(full).count() == 0 and full.exceptAll(vol).count() == 0
 
 
+def test_repeated_runs_give_the_same_result(spark, sf0001):
+    first = S.stream_hourly_volume(spark, sf0001)
+    second = S.stream_hourly_volume(spark, sf0001)
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
 def test_stream_score_outputs(spark, sf0001):
     out = S.stream_score(spark, sf0001)
     assert out.filter((F.col("upvotes_centile") < 0) | (F.col("upvotes_centile") > 1)).count() == 0
@@ -51,8 +57,9 @@ def test_stream_score_outputs(spark, sf0001):
 
 def test_serving_stream_equals_batch_load(spark, sf0001):
     from postlens.operators import serving
-    posts = S.stream_serving_load(spark, sf0001)
+    root = S.stream_root(spark, sf0001, "serving_load")
+    posts = S.stream_serving_load(spark, sf0001, root)
     assert_same_rows(posts, serving.LOAD_SERVING_POSTS_SQL, sf0001)
-    work = S.stream_root(spark, sf0001, "serving_load") + "/work"
+    work = root + "/work"
     assert_same_rows(spark.read.parquet(work + "/scores").drop("batch_id"), serving.LOAD_SERVING_SCORES_SQL, sf0001)
     assert_same_rows(spark.read.parquet(work + "/rejects").drop("batch_id"), serving.SUBMISSION_REJECTS_SQL, sf0001)
