@@ -205,33 +205,36 @@ class ServingStore:
                         "upvotes", "upvotes_centile", "cluster"))
 
 
-def publish_store(spark: SparkSession, folder: str):
-    """Load the submissions and publish the serving tables and the refusals as new table versions."""
+def publish_store(spark: SparkSession, folder: str, names=("sources", "posts", "scores", "clusters", "rejects")):
+    """Load the submissions and publish the named serving tables (and refusals) as new table versions."""
     from postlens.plans.store import TableStore
     from postlens.session import work_folder
     store = ServingStore.read(spark, folder)
     tables = TableStore(spark, work_folder(spark, "serving"))
-    for name, df in (("sources", store.sources), ("posts", store.posts), ("scores", store.scores),
-                     ("clusters", store.clusters), ("rejects", store.rejects())):
-        tables.publish(name, df)
+    available = {"sources": lambda: store.sources, "posts": lambda: store.posts, "scores": lambda: store.scores,
+                 "clusters": lambda: store.clusters, "rejects": store.rejects,
+                 "post_rejects": lambda: store.post_rejects, "score_rejects": lambda: store.score_rejects,
+                 "cluster_rejects": lambda: store.cluster_rejects}
+    for name in names:
+        tables.publish(name, available[name]())
     return store, tables
 
 
 def load_serving_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts table: the first valid announcement per id, with its source key (written with sources and refusals)."""
-    _, tables = publish_store(spark, folder)
+    _, tables = publish_store(spark, folder, ("sources", "posts", "post_rejects"))
     return tables.read("posts")
 
 
 def load_serving_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores table: first accepted score per stored post (insert only; refusals kept with reasons)."""
-    _, tables = publish_store(spark, folder)
+    _, tables = publish_store(spark, folder, ("scores", "score_rejects"))
     return tables.read("scores")
 
 
 def load_serving_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters table: first accepted label per stored post (insert only; refusals kept with reasons)."""
-    _, tables = publish_store(spark, folder)
+    _, tables = publish_store(spark, folder, ("clusters", "cluster_rejects"))
     return tables.read("clusters")
 
 
@@ -242,7 +245,7 @@ def submission_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_serving_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores table in update mode: the latest accepted score per stored post, published as a new version."""
-    store, tables = publish_store(spark, folder)
+    store, tables = publish_store(spark, folder, ("scores",))
     upserted = upsert_scores_from(store.submissions, store.posts_full)
     version = tables.publish("scores", upserted.select("meme_id", "upvotes", "upvotes_centile"))
     changed = tables.read("scores", version)
