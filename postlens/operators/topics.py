@@ -9,6 +9,8 @@ driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -206,13 +208,20 @@ def silhouette(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def k_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Silhouette of a refit for each k from 5 to 10, on the same standardised training vectors."""
+    """Silhouette of a refit for each k from 5 to 10, on the same standardised training vectors.
+
+    The fits are independent, so they run as concurrent Spark jobs over one
+    cached training set.
+    """
     tf = topic_features(spark, folder)
     training = _training_layout(tf.training_std, "id").cache()
-    rows = []
-    for k in K_SWEEP:
+
+    def fit_and_score(k: int) -> tuple[int, float]:
         model = kmeans(k).fit(training)
-        rows.append((k, float(silhouette_of(model.transform(training)))))
+        return k, float(silhouette_of(model.transform(training)))
+
+    with ThreadPoolExecutor(max_workers=len(K_SWEEP)) as pool:
+        rows = list(pool.map(fit_and_score, K_SWEEP))
     training.unpersist()
     return spark.createDataFrame(rows, "k int, silhouette double")
 
