@@ -255,7 +255,7 @@ def refresh_figures(view: DataFrame, folder: str) -> DataFrame:
     out = None
     for name, table in figure_tables(fixed).items():
         path = f"{folder.rstrip('/')}/{name}"
-        table.write.mode("overwrite").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         written = view.sparkSession.read.parquet(path)
         rows = written.select(F.lit(name).alias("figure"), F.to_json(F.struct(*written.columns)).alias("row"))
         out = rows if out is None else out.unionByName(rows)

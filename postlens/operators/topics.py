@@ -181,11 +181,16 @@ def centres_of(model: KMeansModel, predictions: DataFrame) -> DataFrame:
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     """k-means (k = 7, seed 2137) on the standardised vectors of distinct texts: centres and sizes.
 
-    The fitted model is saved under the shared checkpoint folder, replacing the last one.
+    The fitted model is saved as a new version under the shared checkpoint
+    folder and the model pointer moves to it.
     """
     from postlens.plans.jobs import default_store_root
+    from postlens.plans.store import new_version, point_to
     tf = topic_features(spark, folder)
-    tf.kmeans.write().overwrite().save(f"{default_store_root(spark, folder)}/kmeans_model")
+    base = f"{default_store_root(spark, folder)}/kmeans_model"
+    version = new_version()
+    tf.kmeans.write().save(f"{base}/versions/{version}")
+    point_to(spark, f"{base}/current", version)
     return centres_of(tf.kmeans, tf.kmeans.transform(tf.training_std))
 
 

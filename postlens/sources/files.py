@@ -91,7 +91,7 @@ FROM fields WHERE j IS NOT NULL AND TRY_CAST(json_extract_string(j, '$.timestamp
 
 
 def sync_to_database(tables: dict[str, DataFrame], url: str, properties: dict[str, str],
-                     mode: str = "overwrite") -> dict[str, DataFrame]:
+                     mode: str = "errorifexists") -> dict[str, DataFrame]:
     """Bulk-write serving tables over JDBC and read them back from the database.
 
     ``tables`` maps table names to DataFrames (sources, posts, scores,

@@ -109,7 +109,7 @@ def read_landing(spark, folder: str) -> DataFrame:
 def write_landing_batch(rows: DataFrame, folder: str, batch_ms: int) -> str:
     """Land rows as one JSON-lines batch file ``memes_<epoch ms>.json`` under ``folder``."""
     path = f"{folder.rstrip('/')}/memes_{batch_ms}.json"
-    rows.select(*ENVELOPE_COLUMNS).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    rows.select(*ENVELOPE_COLUMNS).coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
 
 
@@ -117,8 +117,9 @@ def land_batches(rows: DataFrame, folder: str) -> None:
     """Land rows as JSON-lines batches, one ``memes_<batch_ms>.json`` per value of ``batch_ms``.
 
     One write job; each batch is one folder (``batch=memes_<ms>.json``) of
-    part files, which the readers above treat as one landing file.
+    part files, which the readers above treat as one landing file.  Batches
+    are appended to the landing area; nothing there is replaced.
     """
     named = rows.withColumn("batch", F.concat(F.lit(BATCH_PREFIX), F.col("batch_ms").cast("string"), F.lit(".json")))
-    named.select(*ENVELOPE_COLUMNS, "batch").write.mode("overwrite").partitionBy("batch") \
+    named.select(*ENVELOPE_COLUMNS, "batch").write.mode("append").partitionBy("batch") \
         .option("ignoreNullFields", "false").json(folder)
