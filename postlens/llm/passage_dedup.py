@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.blocks import dealt, group_starts, packed, unpacked
 from postlens.llm.byte_hashes import PrefixHashes, joined, mixed, rolling, sliding_minimum
 from postlens.llm.expressions import read_table
 from postlens.session import work_folder
@@ -43,52 +44,10 @@ SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
 REQUEST = np.dtype([("doc", "<i8"), ("start", "<u4"), ("count", "<u4"), ("key", "<u8")])
 
 
-def _packed(records: np.ndarray) -> bytes:
-    """Records column by column with their fields' bytes apart and repeated values as zeros, which compress well."""
-    parts = []
-    for name in records.dtype.names:
-        column = np.ascontiguousarray(records[name])
-        if name == "doc":
-            column = np.diff(column, prepend=0)
-        parts.append(column.view(np.uint8).reshape(len(column), -1).T.tobytes())
-    return b"".join(parts)
-
-
-def _unpacked(blocks: list[bytes], dtype: np.dtype) -> np.ndarray:
-    out = []
-    for block in blocks:
-        count, at = len(block) // dtype.itemsize, 0
-        records = np.empty(count, dtype)
-        for name in dtype.names:
-            size = dtype[name].itemsize
-            column = np.frombuffer(block, np.uint8, count * size, at).reshape(size, count)
-            column = np.ascontiguousarray(column.T).view(dtype[name]).reshape(count)
-            records[name] = np.cumsum(column) if name == "doc" else column
-            at += count * size
-        out.append(records)
-    return np.concatenate(out) if out else np.empty(0, dtype)
-
-
-def _dealt(records: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Records by block number, in their order."""
-    order = np.argsort(blocks, kind="stable")
-    records, blocks = records[order], blocks[order]
-    cuts = np.flatnonzero(np.diff(blocks)) + 1
-    for part, block in zip(np.split(records, cuts), blocks[np.append(0, cuts)] if len(blocks) else [], strict=False):
-        yield int(block), part
-
-
 def _doc_blocks(docs: np.ndarray, blocks: int) -> np.ndarray:
     return (mixed(docs.astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
 
 
-def _groups(*columns: np.ndarray) -> np.ndarray:
-    """Starts of the groups of equal neighbours."""
-    new = np.ones(len(columns[0]), bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-    return np.flatnonzero(new)
-
-
 def _runs(text: np.ndarray, bounds: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
     """Runs of neighbouring windows that share their smallest hash, for all texts of a batch."""
     found = [np.empty(0, RUN)]
@@ -113,7 +72,7 @@ def _runs(text: np.ndarray, bounds: np.ndarray, docs: np.ndarray, width: int) ->
 def _split_known(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs in order of key and text, apart: the smallest document of each text, and its copies in others."""
     runs = runs[np.lexsort((runs["doc"], runs["text"], runs["key"]))]
-    starts = _groups(runs["key"], runs["text"], runs["count"])
+    starts = group_starts(runs["key"], runs["text"], runs["count"])
     smallest = np.repeat(runs["doc"][starts], np.diff(np.append(starts, len(runs))))
     first = np.zeros(len(runs), bool)
     first[starts] = True
@@ -140,7 +99,7 @@ def sort_suffixes(text: np.ndarray, at: np.ndarray, groups: np.ndarray, width: i
     """
     hashes = PrefixHashes(text)
     order = np.argsort(groups, kind="stable")
-    starts = _groups(groups[order])
+    starts = group_starts(groups[order])
     sizes = np.diff(np.append(starts, len(order)))
     base, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
     place = np.arange(len(order)) - base
@@ -190,7 +149,7 @@ def _repeated_windows(requests: np.ndarray, text: np.ndarray, width: int) -> np.
     ahead = (anchors[np.searchsorted(anchors, at)] - at).astype(np.uint64)
     order, classes = sort_suffixes(text, at, mixed(requests["key"][run] + ahead), width)
     docs = requests["doc"][run[order]]
-    starts = _groups(classes)
+    starts = group_starts(classes)
     smallest = np.minimum.reduceat(docs, starts)[classes]
     removed = np.zeros(len(at), bool)
     removed[order] = docs > smallest
@@ -211,7 +170,7 @@ def _table(rows: list[tuple], names: list[str]) -> pd.DataFrame:
 def _removed_spans(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
     """Blocks of spans to remove, by block of documents, and the number of blocks."""
     spark = docs.sparkSession
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,13 +178,13 @@ def _removed_spans(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
             runs, copies = _split_known(_runs(text, bounds, batch.column("doc_id").to_numpy(), width))
             for records, kind in ((runs, 0), (copies, 1)):
                 where = (records["key"] % np.uint64(blocks)).astype(np.int64)
-                rows = [(block, kind, _packed(part[np.lexsort((part["start"], part["doc"]))])) for block, part in _dealt(records, where)]
+                rows = [(block, kind, packed(part[np.lexsort((part["start"], part["doc"]))])) for block, part in dealt(records, where)]
                 yield pa.RecordBatch.from_pandas(_table(rows, ["block", "kind", "records"]), schema=runs_schema)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        runs, copies = _split_known(_unpacked(list(group.records[group.kind == 0]), RUN))
-        copies = np.concatenate((copies, _unpacked(list(group.records[group.kind == 1]), RUN)))
-        starts = _groups(runs["key"]) if len(runs) else np.zeros(0, np.int64)
+        runs, copies = _split_known(unpacked(list(group.records[group.kind == 0]), RUN))
+        copies = np.concatenate((copies, unpacked(list(group.records[group.kind == 1]), RUN)))
+        starts = group_starts(runs["key"]) if len(runs) else np.zeros(0, np.int64)
         sizes = np.diff(np.append(starts, len(runs)))
         texts = np.zeros(len(runs), bool)
         if len(runs):
@@ -237,26 +196,26 @@ def _removed_spans(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
             for name in dtype.names:
                 out[name] = records[name]
             out = out[np.lexsort((out["start"], out["doc"]))]
-            rows += [(block, kind, _packed(part)) for block, part in _dealt(out, _doc_blocks(out["doc"], blocks))]
+            rows += [(block, kind, packed(part)) for block, part in dealt(out, _doc_blocks(out["doc"], blocks))]
         return _table(rows, ["block", "kind", "records"])
 
     def fetch(texts: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        requests = _unpacked(list(wanted.records), REQUEST)
+        requests = unpacked(list(wanted.records), REQUEST)
         text_of = dict(zip(texts.doc_id, texts.text, strict=True))
         rows = []
-        for block, part in _dealt(requests, (requests["key"] % np.uint64(blocks)).astype(np.int64)):
+        for block, part in dealt(requests, (requests["key"] % np.uint64(blocks)).astype(np.int64)):
             text = b"".join(
                 text_of[doc][start : start + count + width - 1]
                 for doc, start, count in zip(part["doc"].tolist(), part["start"].tolist(), part["count"].tolist(), strict=True)
             )
-            rows.append((block, _packed(part), text))
+            rows.append((block, packed(part), text))
         return _table(rows, ["block", "records", "text"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        requests = _unpacked(list(group.records), REQUEST)
+        requests = unpacked(list(group.records), REQUEST)
         spans = _repeated_windows(requests, np.frombuffer(b"".join(group.text), np.uint8), width)
         spans = spans[np.lexsort((spans["start"], spans["doc"]))]
-        rows = [(block, "span", _packed(part)) for block, part in _dealt(spans, _doc_blocks(spans["doc"], blocks))]
+        rows = [(block, "span", packed(part)) for block, part in dealt(spans, _doc_blocks(spans["doc"], blocks))]
         return _table(rows, ["block", "kind", "records"])
 
     runs_schema = pa.schema([("block", pa.int64()), ("kind", pa.int64()), ("records", pa.binary())])
@@ -299,7 +258,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     spans, blocks = _removed_spans(known, min_bytes)
 
     def cut(texts: pd.DataFrame, removed: pd.DataFrame) -> pd.DataFrame:
-        found = _unpacked(list(removed.records), SPAN)
+        found = unpacked(list(removed.records), SPAN)
         found = found[np.argsort(found["doc"], kind="stable")]
         differing = texts.drop_duplicates(["doc_id", "text"]).doc_id
         differing = set(differing[differing.duplicated()])
