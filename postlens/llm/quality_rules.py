@@ -159,7 +159,8 @@ def measure(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    return measure(docs, rules).filter("kept").select("row.*")
+    # A generator instead of a filter: the optimiser would copy all measures into a filter's condition.
+    return measure(docs, rules).select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
