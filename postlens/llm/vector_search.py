@@ -2,8 +2,9 @@
 
 A vector is rotated and reduced to the signs of its components plus two
 scalars: its length and how well the signs represent it. They give an
-estimate of any inner product with a bound on its error. Only vectors whose
-upper bound reaches the k-th best lower bound are compared in full.
+estimate of any inner product with a bound on its error. The likeliest
+vectors are compared in full first; after them, only those whose upper bound
+reaches the k-th best score so far.
 
 Queries and vectors are dealt into blocks of fixed size and meet block by
 block; each meeting returns its k best, so results stay small.
@@ -21,7 +22,7 @@ from postlens.llm.expressions import read_table
 NEIGHBOURS = 20
 BLOCK = 8192
 # Standard deviations of the estimate's error that the bounds allow for.
-CONFIDENCE = 3.0
+CONFIDENCE = 1.9
 
 
 def rotation(size: int, seed: int = 5) -> np.ndarray:
@@ -54,15 +55,21 @@ def best_in_block(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
     codes = encode(vectors, turn)
     found = []
     for at in range(0, len(queries), 256):
-        guess, error = estimate(queries[at : at + 256], codes, turn)
-        own = query_ids[at : at + 256, None] == ids
-        low = np.where(own, -np.inf, guess - error)
-        bar = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -np.inf)
-        q, v = np.nonzero((guess + error >= bar[:, None]) & ~own)
+        part = queries[at : at + 256]
+        guess, error = estimate(part, codes, turn)
+        guess[query_ids[at : at + 256, None] == ids] = -np.inf
+        bar = np.full((len(part), 1), -np.inf)
+        if len(ids) > 2 * k:
+            # The true k-th best score among the likeliest vectors; the answer cannot be worse.
+            likely = np.argpartition(guess, -2 * k, axis=1)[:, -2 * k :]
+            scores = np.einsum("qd,qnd->qn", part, vectors[likely])
+            scores[np.isneginf(np.take_along_axis(guess, likely, 1))] = -np.inf
+            bar = np.partition(scores, -k, axis=1)[:, [-k]]
+        q, v = np.nonzero((guess + error >= np.where(np.isinf(bar), bar, bar - 1e-9 * np.abs(bar))) & (guess > -np.inf))
         score = np.empty(len(q))
-        for part in range(0, len(q), 1 << 16):
-            a, b = q[part : part + (1 << 16)] + at, v[part : part + (1 << 16)]
-            score[part : part + (1 << 16)] = (queries[a].astype(float) * vectors[b].astype(float)).sum(1)
+        for first in range(0, len(q), 1 << 14):
+            some = slice(first, first + (1 << 14))
+            score[some] = (queries[q[some] + at] * vectors[v[some]]).sum(1)
         order = np.lexsort((ids[v], -score, q))
         q, v, score = q[order], v[order], score[order]
         first = np.searchsorted(q, q)
