@@ -6,13 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# Fields that neighbouring records share; they travel as differences.
+OWNERS = ("doc", "set")
+
 
 def packed(records: np.ndarray) -> bytes:
     """Records column by column with their fields' bytes apart and repeated values as zeros, which compress well."""
     parts = []
     for name in records.dtype.names:
         column = np.ascontiguousarray(records[name])
-        if name == "doc":
+        if name in OWNERS:
             column = np.diff(column, prepend=0)
         parts.append(column.view(np.uint8).reshape(len(column), -1).T.tobytes())
     return b"".join(parts)
@@ -27,7 +30,7 @@ def unpacked(blocks: list[bytes], dtype: np.dtype) -> np.ndarray:
             size = dtype[name].itemsize
             column = np.frombuffer(block, np.uint8, count * size, at).reshape(size, count)
             column = np.ascontiguousarray(column.T).view(dtype[name]).reshape(count)
-            records[name] = np.cumsum(column) if name == "doc" else column
+            records[name] = np.cumsum(column) if name in OWNERS else column
             at += count * size
         out.append(records)
     return np.concatenate(out) if out else np.empty(0, dtype)

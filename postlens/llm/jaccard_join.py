@@ -14,6 +14,7 @@ on whole texts, and the links become components.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ PERCENT = 80
 # Seeds of the global token orders.
 ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344)
 # At most so many frequent tokens are told to every task; others count as rare, which only costs time.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 18
 # Tokens in the prefixes of more sets than this tie them into a family.
 SMALL_GROUP = 24
 FAMILY_BLOCK = 512
@@ -90,6 +91,18 @@ def _batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa
             yield batch.slice(at, rows)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that several joins will copy, made small once."""
+    for batch in batches:
+        texts = [zlib.compress((x or "").encode(), 1) for x in batch.column("text").to_pylist()]
+        yield _frame(set=batch.column("set"), text=pa.array(texts, pa.binary()))
+
+
+def _restored(texts) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of compressed texts."""
+    return shingles(*joined(pa.array([zlib.decompress(x) for x in texts], pa.binary())))
+
+
 def _frame(**columns) -> pa.RecordBatch:
     return pa.record_batch([pa.array(x) for x in columns.values()], list(columns))
 
@@ -112,7 +125,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def run(batches):
         for batch in batches:
             values, counts = np.unique(shingles(*joined(batch.column("text")))[0], return_counts=True)
-            yield _frame(token=values[counts > 2].view(np.int64), n=counts[counts > 2])
+            yield _frame(token=values[counts > 1].view(np.int64), n=counts[counts > 1])
 
     counted = docs.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
@@ -132,7 +145,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     frequent, classes = _frequent(docs)
 
     def prefixes(batches):
-        for batch in batches:
+        for batch in _batches(batches, 4000):
             text, bounds = joined(batch.column("text"))
             tokens, owner = shingles(text, bounds)
             names, sizes = _identities(tokens, owner, len(bounds) - 1)
@@ -152,7 +165,8 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
                 size = sizes[own]
                 kept = place < size + (-size * percent // 100) + _required(size)
                 part = np.empty(int(kept.sum()), POSTING)
-                part["token"], part["order"] = tokens[order][kept], number
+                # 48 bits tell tokens apart well enough; a mix-up only adds a candidate.
+                part["token"], part["order"] = tokens[order][kept] >> np.uint64(16), number
                 part["set"], part["size"] = names[own[kept]], size[kept]
                 found.append(part)
             found = np.concatenate(found)
@@ -197,7 +211,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
 
 def _linked(texts: list[bytes], percent: int) -> np.ndarray:
     """For each text the first one that links join it to, comparing all of them by blocks of tokens."""
-    tokens, owner = shingles(*joined(pa.array(texts, pa.binary())))
+    tokens, owner = _restored(texts)
     sizes = np.bincount(owner, minlength=len(texts))
     values, column, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     number = np.cumsum(counts > 1) - 1
@@ -242,9 +256,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(families.select("set")).distinct()
     chosen = sets.join(wanted, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     texts_at = work_folder(spark, "set_texts")
-    docs.join(chosen, "doc_id").select("set", F.col("text").cast("binary").alias("text")).dropDuplicates(["set"]).write.option(
-        "compression", "zstd"
-    ).parquet(texts_at)
+    docs.join(chosen, "doc_id").dropDuplicates(["set"]).select("set", "text").mapInArrow(
+        _compressed, "set long, text binary"
+    ).write.parquet(texts_at)
     texts = spark.read.schema("set long, text binary").parquet(texts_at)
 
     counts = families.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("n"))
@@ -261,7 +275,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def verify(batches):
         for batch in _batches(batches, 500):
-            x, y = (shingles(*joined(batch.column(name))) for name in ("x", "y"))
+            x, y = (_restored(batch.column(name).to_pylist()) for name in ("x", "y"))
             count = batch.num_rows
             sizes = [np.bincount(owner, minlength=count) for _, owner in (x, y)]
             tokens, owner = np.concatenate((x[0], y[0])), np.concatenate((x[1], y[1]))
