@@ -85,7 +85,7 @@ def _identities(tokens: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.n
     return (mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)) >> np.uint64(1)).astype(np.int64), sizes
 
 
-def _batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+def _batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
@@ -124,7 +124,10 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches):
         for batch in batches:
-            values, counts = np.unique(shingles(*joined(batch.column("text")))[0], return_counts=True)
+            tokens = np.concatenate([shingles(*joined(x.column("text")))[0] for x in _batches([batch], 1000)])
+            tokens.sort()
+            starts = group_starts(tokens) if len(tokens) else np.zeros(0, np.int64)
+            values, counts = tokens[starts], np.diff(np.append(starts, len(tokens)))
             yield _frame(token=values[counts > 1].view(np.int64), n=counts[counts > 1])
 
     counted = docs.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -145,7 +148,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     frequent, classes = _frequent(docs)
 
     def prefixes(batches):
-        for batch in _batches(batches, 4000):
+        for batch in _batches(batches, 2000):
             text, bounds = joined(batch.column("text"))
             tokens, owner = shingles(text, bounds)
             names, sizes = _identities(tokens, owner, len(bounds) - 1)
