@@ -71,7 +71,17 @@ THRESHOLDS = {
 DATETIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 MEMEDROID_ZONE = "Europe/Warsaw"
 
-POPULARITY_PATTERN = r"^(\d+)%\((\d+)\)$"
+POPULARITY_PATTERN = r"^(\d+)%\((\d+)\)\z"
+
+
+# Epoch seconds of the first and last second of years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def is_json_object(text: Column) -> Column:
+    """True for one JSON object and nothing after it; false for null."""
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & single, F.lit(False))
 
 
 def hashtag_texts(hashtags: Column) -> Column:
@@ -148,9 +158,8 @@ def zoned_text_to_timestamp(text: Column, zone: str) -> Column:
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds (integer or fractional) floored to a whole-second timestamp."""
-    whole = F.floor(seconds).try_cast("bigint")
-    return F.when(whole.isNotNull(), F.timestamp_seconds(whole))
+    """Epoch seconds (integer or fractional) floored to a whole-second timestamp; null outside years 1 to 9999."""
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(F.floor(seconds).try_cast("bigint")))
 
 
 def event_time_column() -> Column:
@@ -183,9 +192,3 @@ def tag_list_with_imgur_column() -> Column:
 def normalise_tag(tag: Column) -> Column:
     """Lower-case and drop every character other than ASCII a-z and 0-9."""
     return F.regexp_replace(F.lower(tag), "[^a-z0-9]", "")
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (null text is not one)."""
-    parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.coalesce(parsed.isNotNull() & F.trim(text).startswith("{"), F.lit(False))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.payload import is_json_object
 from postlens.functions import payload as P
 from postlens.functions.sql_fragments import (
     BATCH_ROWS_CTE, ELIGIBLE_EXPR, SCORED_POSTS_CTES, parsed_cte)
@@ -116,7 +117,7 @@ SELECT batch_ts, source, CAST(cumulative AS BIGINT) AS cumulative FROM running W
 def audit_files(landed: DataFrame) -> DataFrame:
     """Per landed file and source: rows, distinct ids, eligible rows, broken payloads, batch flag."""
     rows = P.with_payloads(landed).withColumn("eligible", P.eligible_column())
-    bad = F.json_object_keys(F.col("additional_data")).isNull()
+    bad = ~is_json_object(F.col("additional_data"))
     return rows.groupBy("batch_file", "source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("ids"),

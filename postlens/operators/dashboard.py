@@ -208,7 +208,7 @@ def score_density_of(view: DataFrame, limit: int = DENSITY_LIMIT, width: int = D
         .agg(F.count(F.lit(1)).alias("n"))
     totals = rows.groupBy("source").agg(F.count(F.lit(1)).alias("_total"))
     # One row per source name.
-    return counts.join(F.broadcast(totals), "source").withColumn(
+    return counts.join(totals, "source").withColumn(
         "density", F.col("n") / (F.col("_total") * F.lit(width))).drop("_total")
 
 

@@ -104,7 +104,7 @@ def _page_choice(num_pages: Column) -> Column:
     """The page shown: an integer in [1, num_pages] as is, other integers the last page, anything else page 1."""
     page_text = F.col("page")
     as_int = page_text.try_cast("bigint")
-    return (F.when(~F.coalesce(page_text.rlike(r"^[+-]?[0-9]+$"), F.lit(False)), F.lit(1))
+    return (F.when(~F.coalesce(page_text.rlike(r"^[+-]?[0-9]+\z"), F.lit(False)), F.lit(1))
             .when(as_int.isNotNull() & (as_int >= 1) & (as_int <= num_pages), as_int)
             .otherwise(num_pages)).cast("int")
 

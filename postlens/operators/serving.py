@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.payload import FIRST_SECOND, LAST_SECOND, is_json_object
 from postlens.session import materialise, prepare
 from postlens.sources.tables import read_table
 
@@ -34,18 +35,18 @@ REQUIRED = {
     CLUSTERS_ENDPOINT: ("id", "cluster"),
 }
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 BODY_MAP = T.MapType(T.StringType(), T.StringType())
 
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:
     """Add ``fields`` (the body as a text map) and ``bad_body`` (null, malformed or not an object)."""
-    keys = F.json_object_keys(F.col("body"))
+    is_object = is_json_object(F.col("body"))
     return submissions.withColumns({
-        "fields": F.when(keys.isNotNull(), F.from_json(F.col("body"), BODY_MAP)),
-        "bad_body": keys.isNull(),
+        "fields": F.when(is_object, F.from_json(F.col("body"), BODY_MAP)),
+        "bad_body": ~is_object,
     })
 
 
@@ -67,7 +68,9 @@ def classify(submissions: DataFrame, endpoint: str) -> DataFrame:
     for name in REQUIRED[endpoint]:
         missing = missing | _field(name).isNull()
     if endpoint == POSTS_ENDPOINT:
-        bad_value = ~_field("meme_timestamp").rlike(INTEGER_TEXT) | _field("meme_timestamp").try_cast("bigint").isNull()
+        seconds = _field("meme_timestamp").try_cast("bigint")
+        bad_value = ~_field("meme_timestamp").rlike(INTEGER_TEXT) | ~F.coalesce(
+            seconds.between(FIRST_SECOND, LAST_SECOND), F.lit(False))
     elif endpoint == SCORES_ENDPOINT:
         bad_value = (~_field("upvotes").rlike(INTEGER_TEXT) | _field("upvotes").try_cast("bigint").isNull()
                      | ~_field("upvotes_centile").rlike(DECIMAL_TEXT))
@@ -98,7 +101,7 @@ def load_posts_from(submissions: DataFrame, sources: DataFrame) -> tuple[DataFra
         F.timestamp_seconds(_field("meme_timestamp").try_cast("bigint")).alias("meme_datetime"),
         F.col("received_at").alias("stored_at"), "request_id")
     table = extend_sources(sources, stored.select(F.col("source").alias("name")).distinct())
-    posts = stored.join(F.broadcast(table), stored["source"] == table["name"], "left").select(
+    posts = stored.join(table, stored["source"] == table["name"], "left").select(
         "meme_id", "url", "image_path", "source_id", "meme_datetime", "stored_at", "request_id")
     dup = valid.join(first, "id").filter(F.col("request_id") != F.col("_first_id")) \
         .select("request_id", "endpoint", F.lit("duplicate").alias("reason"))
@@ -198,7 +201,7 @@ class ServingStore:
 
     def view(self) -> DataFrame:
         """Stored posts with source name, score and cluster: the feed and dashboard view."""
-        return (self.posts.join(F.broadcast(self.sources), "source_id")
+        return (self.posts.join(self.sources, "source_id")
                 .join(self.scores, "meme_id", "left")
                 .join(self.clusters, "meme_id", "left")
                 .select("meme_id", "url", "image_path", F.col("name").alias("source"), "meme_datetime",

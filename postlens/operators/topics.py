@@ -31,12 +31,14 @@ MAX_ITER = 20
 TOL = 1e-4
 TFIDF_BUCKETS = 20
 K_SWEEP = range(5, 11)
+# Partitions that fits train on. Word2Vec merges one model per partition, so this number shapes the
+# model; it is a constant, not the core count, and grows only by decision when the history does.
+FIT_PARTITIONS = 8
 
 
 def _training_layout(df: DataFrame, key: str) -> DataFrame:
-    """A fixed layout for fitting: rows sorted by ``key`` in a partition count set by the session."""
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartitionByRange(parts, key).sortWithinPartitions(key)
+    """A fixed layout for fitting, the same on every cluster: rows sorted by ``key`` in ``FIT_PARTITIONS`` partitions."""
+    return df.repartitionByRange(FIT_PARTITIONS, key).sortWithinPartitions(key)
 
 
 def with_text(posts: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def kmeans(k: int = K) -> KMeans:
 
 def _w2v_partitions(spark: SparkSession) -> int:
     """Word2Vec trains one model copy per partition and merges them; keep each partition a bounded share."""
-    return max(1, spark.sparkContext.defaultParallelism // 2)
+    return FIT_PARTITIONS // 2
 
 
 def topic_pipeline(spark: SparkSession, k: int = K, standardise: bool = True) -> Pipeline:
@@ -145,15 +147,9 @@ class TopicFeatures:
         return self._kmeans
 
 
-_FEATURES: dict[tuple, TopicFeatures] = {}
-
-
 def topic_features(spark: SparkSession, folder: str, k: int = K) -> TopicFeatures:
-    """Fitted features for a data folder, fitted once per session and folder."""
-    key = (id(spark), folder, k)
-    if key not in _FEATURES:
-        _FEATURES[key] = TopicFeatures(spark, folder, k)
-    return _FEATURES[key]
+    """Features fitted to what the folder holds now."""
+    return TopicFeatures(spark, folder, k)
 
 
 def word2vec_features(spark: SparkSession, folder: str) -> DataFrame:

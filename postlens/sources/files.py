@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.payload import is_json_object
+
 CORRUPT = "_corrupt_record"
 
 
@@ -42,9 +44,11 @@ def split_export_lines(lines: DataFrame, text_col: str = "body", key_col: str =
     or numeric text.  A rejected line is never replaced by a neighbour.
     """
     fields = F.from_json(F.col(text_col), T.MapType(T.StringType(), T.StringType()))
-    is_object = F.json_object_keys(F.col(text_col)).isNotNull()
+    is_object = is_json_object(F.col(text_col))
     rows = lines.select(key_col, text_col, F.when(is_object, fields).alias("f"))
-    stamp = F.col("f").getItem("timestamp").try_cast("double")
+    written = F.col("f").getItem("timestamp")
+    # A cast alone would also take "Infinity" and "12d".
+    stamp = F.when(written.rlike(r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"), written.try_cast("double"))
     reason = (F.when(F.col(text_col).isNull(), F.lit("null_line"))
               .when(F.col("f").isNull(), F.lit("not_an_object"))
               .when(stamp.isNull() | F.isnan(stamp), F.lit("bad_timestamp")))

@@ -36,7 +36,8 @@ def landing_file(path: Column) -> Column:
 def batch_time(path: Column) -> Column:
     """Batch time: the first digit run of the file name (not of the folders), as epoch milliseconds."""
     millis = F.regexp_extract(file_name(path), r"(\d+)", 1).try_cast("bigint")
-    return F.when(millis.isNotNull(), F.timestamp_millis(millis))
+    # Digits beyond year 9999 are no file time.
+    return F.when(millis <= 253402300799999, F.timestamp_millis(millis))
 
 
 def is_batch_file(path: Column) -> Column:

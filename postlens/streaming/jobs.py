@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.payload import is_json_object
 from postlens.functions import payload as P
 from postlens.functions.sql_fragments import BATCH_ROWS_CTE, DEDUP_POSTS_CTE, EVENT_TS_EXPR, PARSED_BATCH_ROWS_CTES
 from postlens.operators.posts import load_batches, score_posts
@@ -163,7 +164,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def _validity(stream: DataFrame) -> DataFrame:
     reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
               .when(~F.coalesce(F.col("source").isin(*P.SOURCES), F.lit(False)), F.lit("unknown_source"))
-              .when(F.json_object_keys(F.col("additional_data")).isNull(), F.lit("bad_payload")))
+              .when(~is_json_object(F.col("additional_data")), F.lit("bad_payload")))
     return stream.withColumn("reason", reason).withColumn("batch_hour", F.date_trunc("hour", "batch_ts"))
 
 
