@@ -203,7 +203,8 @@ def _removed_spans(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
         requests = unpacked(list(wanted.records), REQUEST)
         text_of = dict(zip(texts.doc_id, texts.text, strict=True))
         rows = []
-        for block, part in dealt(requests, (requests["key"] % np.uint64(blocks)).astype(np.int64)):
+        # Suffixes take far more memory than their texts, so they get more and smaller blocks.
+        for block, part in dealt(requests, (requests["key"] % np.uint64(4 * blocks)).astype(np.int64)):
             text = b"".join(
                 text_of[doc][start : start + count + width - 1]
                 for doc, start, count in zip(part["doc"].tolist(), part["start"].tolist(), part["count"].tolist(), strict=True)
