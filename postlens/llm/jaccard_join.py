@@ -199,7 +199,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
             "a": np.concatenate((ties[0], pairs[0])), "b": np.concatenate((ties[1], pairs[1])),
             "order": np.concatenate((np.full(ties.shape[1], -1), pairs[2])), "low": np.concatenate((ties[0] * 0, pairs[3])),
             "shared": np.concatenate((ties[0] * 0, shared)),
-        })
+        })
 
     met = docs.mapInArrow(prefixes, "block long, records binary").groupBy("block").applyInPandas(
         meet, "a long, b long, order long, low long, shared long"

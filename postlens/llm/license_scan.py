@@ -65,7 +65,7 @@ TEMPLATES = {
         "the warranty covers free repair of the device",
         "a fishing license is required at this lake",
     ],
-}
+}
 # A notice of any family holds one of these words, so other paragraphs are not scored.
 NOTICE_WORDS = r"(?i)licen[cs]|redistribut|copyright|creative commons|\bgpl\b|hereby granted"
 MIN_SHARED_WORDS = 0.6
@@ -130,7 +130,7 @@ def find_licenses(docs: DataFrame, model: PipelineModel, threshold: float) -> Da
     scored = model.transform(found).select(
         "doc_id", "line", "notice", F.array_distinct("words").alias("words"),
         F.get(names, F.col("prediction").cast("int")).alias("best"), F.array_max(vector_to_array("probability")).alias("probability"),
-    )
+    )
     shared = F.lit(0.0)
     for name, texts in TEMPLATES.items():
         sets = [F.array_distinct(F.array(*[F.lit(w) for w in text.split()])) for text in texts]

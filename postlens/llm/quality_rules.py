@@ -20,7 +20,7 @@ STOP_WORDS = [
     "das", "der", "die", "ein", "eine", "für", "ist", "mit", "nicht", "sich", "und", "von", "zu",
     "dans", "des", "en", "est", "et", "la", "le", "les", "que", "un", "une",
     "con", "de", "del", "el", "las", "los", "para", "por", "se", "una", "y",
-]
+]
 
 
 class Rule(NamedTuple):

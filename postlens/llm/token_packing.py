@@ -89,7 +89,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, window: int = WINDOW) -
         return F.struct(
             "doc_id", start.alias("start"), length.alias("length"), ids.alias("ids"), "doc_tokens",
             sequence.alias("sequence_id"), (F.col("at") + start - sequence * window).alias("offset"),
-        )
+        )
 
     return placed.select(F.inline(F.transform(F.sequence(first, last), piece)))
 
