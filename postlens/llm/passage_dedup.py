@@ -38,6 +38,8 @@ MIN_BYTES = 50
 GRAM = 16
 # Window starts that are hashed at a time, which bounds the memory for texts of any length.
 STRIDE = 1 << 20
+# Windows after which a run in a text that repeats itself is cut.
+LONG_RUN = 64
 
 RUN = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
@@ -48,15 +50,34 @@ def _doc_blocks(docs: np.ndarray, blocks: int) -> np.ndarray:
     return (mixed(docs.astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
 
 
+def _cuts(grams: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> list[int]:
+    """Where to cut long runs, whose text repeats the same short string again and again.
+
+    Cuts follow that string, so that copies of such a text fall into equal
+    pieces wherever they begin, and most pieces are known without their text.
+    """
+    cuts = []
+    ends = np.append(starts[1:], len(keys))
+    for i in np.flatnonzero(ends - starts > 2 * LONG_RUN):
+        after = starts[i] + 1 + np.flatnonzero(grams[starts[i] : ends[i]] == keys[starts[i]])
+        at = 0
+        while at < len(after):
+            cuts.append(after[at])
+            at = np.searchsorted(after, after[at] + LONG_RUN)
+    return [x for x in cuts if x < len(keys)]
+
+
 def _runs(text: np.ndarray, bounds: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
     """Runs of neighbouring windows that share their smallest hash, for all texts of a batch."""
     found = [np.empty(0, RUN)]
     for first in range(0, max(len(text) - width + 1, 0), STRIDE):
         part = text[first : first + STRIDE + width - 1]
-        keys = sliding_minimum(mixed(rolling(part, GRAM)), width - GRAM + 1)
+        grams = mixed(rolling(part, GRAM))
+        keys = sliding_minimum(grams, width - GRAM + 1)
         new = np.append(True, keys[1:] != keys[:-1])
         starts_here = bounds[(bounds >= first) & (bounds < first + len(keys))] - first
         new[starts_here] = True
+        new[_cuts(grams, keys, np.flatnonzero(new))] = True
         start = np.flatnonzero(new)
         end = np.append(start[1:], len(keys))
         doc = np.searchsorted(bounds, start + first, "right") - 1

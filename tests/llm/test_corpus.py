@@ -51,6 +51,16 @@ def test_repeated_passages_match_brute_force(docs, texts):
     assert found[2] == b""
 
 
+def test_copies_of_a_text_that_repeats_itself_fall_into_equal_runs():
+    line = b"round and round it goes; "
+    copies = [bytes([65 + i]) * (7 * i) + line * 400 for i in range(1, 21)]
+    bounds = np.cumsum([0, *map(len, copies)])
+    runs = passage_dedup._runs(np.frombuffer(b"".join(copies), np.uint8), bounds, np.arange(20), 50)
+    assert runs["count"].sum() == sum(len(x) - 49 for x in copies)
+    to_compare, known = passage_dedup._split_known(runs)
+    assert to_compare["count"].sum() < 20_000 and known["count"].sum() > 170_000
+
+
 def test_suffixes_are_sorted_and_equals_numbered():
     text = np.frombuffer(b"banana banana bandana" * 3, np.uint8)
     at = np.arange(len(text) - 6)
