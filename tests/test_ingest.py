@@ -72,6 +72,19 @@ def test_articles_skip_scripts_and_comments(pages):
     assert arts[0]["article_html"].startswith("<article") and arts[0]["article_html"].endswith("</article>")
 
 
+def test_articles_end_with_the_container_and_keep_their_comments(spark):
+    # A made-up page with markup around and inside its one gallery article.
+    article = '<article class="gallery-item"><!-- </article> <video> --><div>a<div>b</div></div></article>'
+    page = ('<!-- <div class="gallery-memes-container"> --><article class="gallery-item">before</article>'
+            f'<div class="gallery-memes-container"><div>ad <div>x</div></div>{article}<article class="ad">y</article></div>'
+            '<div><article class="gallery-item">after</article></div>')
+    pages = spark.createDataFrame([(1, page, None), (2, "no container", None), (3, "x" * 500_000 + page, None)],
+                                  "page_id bigint, html string, pulled_at timestamp")
+    found = gallery.articles_of(pages)
+    assert sorted((r["page_id"], r["article_html"]) for r in found.collect()) == [(1, article), (3, article)]
+    assert [r["is_video"] for r in gallery.fields_of(found).collect()] == [False, False]
+
+
 def test_fields(pages):
     rows = {r["article_index"]: r for r in gallery.fields_of(gallery.articles_of(pages)).collect()}
     first = rows[0]
