@@ -9,6 +9,7 @@ without a piece become one piece per UTF-8 byte.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections import defaultdict
@@ -27,6 +28,8 @@ BLANK = "▁"
 # Pieces hold blanks only in front, so no piece crosses these bounds.
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 WORDS_AT_ONCE = 1 << 14
+# A task remembers the pieces of words of this many characters in all, then starts anew.
+REMEMBERED = 1 << 21
 
 
 class Pieces:
@@ -40,22 +43,26 @@ class Pieces:
         self.names = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.longest = max(len(self.names[i]) for i in plain)
-        hashes = np.array([self._hash(self.names[i]) for i in plain], np.uint64)
+        hashes = mixed(np.array([self._hash(self.names[i]) for i in plain], np.uint64))
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(plain, np.int32)[order]
+        # Whether any piece's hash starts with these bits: most substrings are no piece and need no search.
+        self.some = np.zeros(1 << 22, bool)
+        self.some[hashes >> np.uint64(42)] = True
         self.scores = np.array([model.get_score(int(i)) for i in self.ids])
         self.bytes = {int(self.names[i][3:5], 16): i for i in ids if model.is_byte(i)}
         values = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else n.replace(BLANK, " ").encode() for i, n in zip(ids, self.names, strict=True)]
         self.values, lengths = np.frombuffer(b"".join(values), np.uint8), np.array([len(v) for v in values])
         self.value_start = np.append(0, np.cumsum(lengths))
+        self.known: dict[str, bytes] = {}
+        self.known_size = 0
 
     @staticmethod
-    def _hash(piece: str) -> np.uint64:
-        points = np.frombuffer(piece.encode("utf-32-le"), "<u4")[None]
-        value = np.zeros(1, np.uint64)
-        for column in points.T:
-            value = value * BASE + column + np.uint64(1)
-        return mixed(value)[0]
+    def _hash(piece: str) -> int:
+        value = 0
+        for character in piece:
+            value = (value * int(BASE) + ord(character) + 1) % (1 << 64)
+        return value
 
     def merged(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For equally long words (rows of code points): where pieces end that start at each position, and their ids."""
@@ -67,10 +74,12 @@ class Pieces:
         for width in range(1, widths + 1):
             hashes = hashes[:, : length - width + 1] * BASE + points[:, width - 1 :] + np.uint64(1)
             probes = mixed(hashes)
+            row, start = np.nonzero(self.some[probes >> np.uint64(42)])
+            probes = probes[row, start]
             at = np.minimum(np.searchsorted(self.hashes, probes), len(self.hashes) - 1)
             hit = self.hashes[at] == probes
-            scores[:, : length - width + 1, width] = np.where(hit, self.scores[at], -np.inf)
-            ids[:, : length - width + 1, width] = np.where(hit, self.ids[at], -1)
+            row, start, at = row[hit], start[hit], at[hit]
+            scores[row, start, width], ids[row, start, width] = self.scores[at], self.ids[at]
         start, ends = np.arange(length), np.tile(np.arange(1, length + 1), (count, 1))
         rows = np.arange(count)
         while rows.size:
@@ -87,9 +96,9 @@ class Pieces:
             ends[rows, middle] = middle  # no piece starts here any more
         return ends, ids
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of each word."""
-        out: list[np.ndarray] = [None] * len(words)
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Piece ids of each word, as 32-bit integers in one byte string."""
+        out = [b""] * len(words)
         by_length = defaultdict(list)
         for i, word in enumerate(words):
             by_length[len(word)].append(i)
@@ -99,21 +108,29 @@ class Pieces:
                 part = places[first : first + step]
                 points = np.frombuffer("".join(words[i] for i in part).encode("utf-32-le"), "<u4").reshape(len(part), length)
                 ends, ids = self.merged(points)
-                for row, i in enumerate(part):
-                    at, path, stops = 0, [], ends[row].tolist()
-                    while at < length:
-                        piece = ids[row, at, stops[at] - at]
-                        path += [piece] if piece >= 0 else [self.bytes[b] for b in words[i][at].encode()]
-                        at = stops[at]
-                    out[i] = np.array(path, np.int32)
+                row, start = np.nonzero(ends > np.arange(length))
+                path = ids[row, start, ends[row, start] - start]
+                stops = np.cumsum(np.bincount(row, minlength=len(part)))
+                flat, spelled = path.tobytes(), set(row[path < 0].tolist())
+                for k, (i, stop) in enumerate(zip(part, stops.tolist(), strict=True)):
+                    first_piece = int(stops[k - 1]) if k else 0
+                    out[i] = flat[4 * first_piece : 4 * stop]
+                    if k in spelled:
+                        spelling = []
+                        for at, piece in zip(start[first_piece:stop].tolist(), path[first_piece:stop].tolist(), strict=True):
+                            spelling += [piece] if piece >= 0 else [self.bytes[b] for b in words[i][at].encode()]
+                        out[i] = np.array(spelling, np.int32).tobytes()
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; a blank is put in front, as the models expect."""
         split = [WORD.findall((" " + text).replace(" ", BLANK)) if text else [] for text in texts]
-        words = list({word for text in split for word in text})
-        known = dict(zip(words, self.encode_words(words), strict=True))
-        return [np.concatenate([known[w] for w in text]) if text else np.zeros(0, np.int32) for text in split]
+        if self.known_size > REMEMBERED:
+            self.known, self.known_size = {}, 0
+        words = list({word for text in split for word in text if word not in self.known})
+        self.known.update(zip(words, self.encode_words(words), strict=True))
+        self.known_size += sum(map(len, words))
+        return [np.frombuffer(b"".join([self.known[w] for w in text]), np.int32) for text in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 bytes of a text, without the blank that encoding put in front."""
@@ -122,11 +139,17 @@ class Pieces:
         return self.values[np.arange(len(shift)) + shift].tobytes()[1:]
 
 
+@functools.cache
+def vocabulary(model_file: str) -> Pieces:
+    """The pieces of a model file, read once per Python worker."""
+    return Pieces(model_file)
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``ids``, the piece ids of the whole text; none for a null or empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = vocabulary(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -142,7 +165,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``text``, put together again from the pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = vocabulary(model_file)
         for batch in batches:
             ids = batch.column("ids")
             texts = [pieces.decode(x.values.to_numpy(zero_copy_only=False)).decode("utf-8", "replace") if x.is_valid else None for x in ids]
