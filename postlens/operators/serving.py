@@ -89,8 +89,8 @@ def _first_per_id(valid: DataFrame) -> DataFrame:
             .select("id", F.col("_first.received_at").alias("_first_at"), F.col("_first.request_id").alias("_first_id")))
 
 
-def load_posts_from(submissions: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(stored posts, the sources table with unseen names added, refused post records)."""
+def first_posts(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(the first valid record per post, with its source's name; refused post records)."""
     rows = classify(submissions, POSTS_ENDPOINT).withColumn("id", _field("id"))
     valid = rows.filter(F.col("reason").isNull())
     first = _first_per_id(valid)
@@ -100,13 +100,16 @@ def load_posts_from(submissions: DataFrame, sources: DataFrame) -> tuple[DataFra
         _field("source").alias("source"),
         F.timestamp_seconds(_field("meme_timestamp").try_cast("bigint")).alias("meme_datetime"),
         F.col("received_at").alias("stored_at"), "request_id")
-    table = extend_sources(sources, stored.select(F.col("source").alias("name")).distinct())
-    posts = stored.join(table, stored["source"] == table["name"], "left").select(
-        "meme_id", "url", "image_path", "source_id", "meme_datetime", "stored_at", "request_id")
     dup = valid.join(first, "id").filter(F.col("request_id") != F.col("_first_id")) \
         .select("request_id", "endpoint", F.lit("duplicate").alias("reason"))
     rejects = rows.filter(F.col("reason").isNotNull()).select("request_id", "endpoint", "reason").unionByName(dup)
-    return posts, table, rejects
+    return stored, rejects
+
+
+def with_source_keys(posts: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(posts with the key of their source instead of its name, the sources table with unseen names added)."""
+    table = extend_sources(sources, posts.select(F.col("source").alias("name")).distinct())
+    return posts.join(table, posts["source"] == table["name"], "left").drop("source", "name"), table
 
 
 def extend_sources(sources: DataFrame, names: DataFrame) -> DataFrame:
@@ -181,7 +184,8 @@ class ServingStore:
     """The serving tables derived from one submissions table and the sources table."""
 
     def __init__(self, submissions: DataFrame, sources: DataFrame):
-        posts_full, sources_table, self.post_rejects = load_posts_from(submissions, sources)
+        stored, self.post_rejects = first_posts(submissions)
+        posts_full, sources_table = with_source_keys(stored, sources)
         # Stored posts feed the score and label loads and the view; write them
         # once (one row per post) instead of re-deriving them from the log.
         self.posts_full = materialise(posts_full)

@@ -108,9 +108,9 @@ def read_landing(spark, folder: str) -> DataFrame:
 
 
 def write_landing_batch(rows: DataFrame, folder: str, batch_ms: int) -> str:
-    """Land rows as one JSON-lines batch file ``memes_<epoch ms>.json`` under ``folder``."""
+    """Land rows as one JSON-lines batch ``memes_<epoch ms>.json`` (a folder of part files) under ``folder``."""
     path = f"{folder.rstrip('/')}/memes_{batch_ms}.json"
-    rows.select(*ENVELOPE_COLUMNS).coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    rows.select(*ENVELOPE_COLUMNS).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
 
 
@@ -119,8 +119,10 @@ def land_batches(rows: DataFrame, folder: str) -> None:
 
     One write job; each batch is one folder (``batch=memes_<ms>.json``) of
     part files, which the readers above treat as one landing file.  Batches
-    are appended to the landing area; nothing there is replaced.
+    are appended to the landing area; nothing there is replaced.  Rows with a
+    null ``batch_ms`` land as ``memes_.json``, a batch without a time.
     """
-    named = rows.withColumn("batch", F.concat(F.lit(BATCH_PREFIX), F.col("batch_ms").cast("string"), F.lit(".json")))
+    millis = F.coalesce(F.col("batch_ms").cast("string"), F.lit(""))
+    named = rows.withColumn("batch", F.concat(F.lit(BATCH_PREFIX), millis, F.lit(".json")))
     named.select(*ENVELOPE_COLUMNS, "batch").write.mode("append").partitionBy("batch") \
         .option("ignoreNullFields", "false").json(folder)

@@ -1,8 +1,8 @@
 """Streaming jobs.
 
-Each job reads a landing folder with the file source (one landing file per
-micro-batch, ``availableNow`` so a run processes what has arrived and
-stops), keeps its progress in a checkpoint under the shared checkpoint
+Each job reads a landing folder with the file source (``availableNow``, so a
+run processes what has arrived as one micro-batch and stops; run it after
+each arrival), keeps its progress in a checkpoint under the shared checkpoint
 folder, and writes through sinks that are exactly-once on retry: the file
 sink's own commit log, or ``foreachBatch`` writers that overwrite the folder
 of their batch id.  A restart therefore neither loses nor repeats rows.
@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ from postlens.plans import jobs
 from postlens.plans.store import ArtefactStore
 from postlens.session import checkpoint_root, prepare
 from postlens.sources.landing import (
-    ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, batch_time, dedup_posts, landing_file, write_landing_batch)
-from postlens.streaming.replay import batch_times, land_in_order
+    ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, batch_time, dedup_posts, landing_file)
+from postlens.streaming.replay import land_in_order, land_records_in_order
 
 WATERMARK = "5 hours"
 WINDOW = "1 hour"
@@ -42,24 +44,17 @@ def stream_root(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def landing_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed batch rows as a stream, one landing file per micro-batch, with ``batch_ts``."""
-    raw = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1)
-           .option("recursiveFileLookup", True).json(landing))
+    """Landed batch rows as a stream, with ``batch_ts``."""
+    raw = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True).json(landing)
     path = landing_file(F.col("_metadata.file_path"))
     return raw.select(*ENVELOPE_COLUMNS, path.alias("batch_file"), batch_time(path).alias("batch_ts"))
 
 
-_LANDED: dict[tuple, str] = {}
-
-
-def replayed_landing(spark: SparkSession, folder: str) -> str:
-    """The landed-posts table of ``folder`` landed again as batch files (once per session and folder)."""
-    key = (id(spark), folder)
-    if key not in _LANDED:
-        target = stream_root(spark, folder, "landing")
-        land_in_order(load_batches(prepare(spark), folder), target)
-        _LANDED[key] = target
-    return _LANDED[key]
+def replay(spark: SparkSession, folder: str, job: str, run: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
+    """Land the posts table of ``folder`` batch by batch and run the stream after each; its final output."""
+    root = stream_root(spark, folder, job)
+    landing = f"{root}/landing"
+    return land_in_order(load_batches(prepare(spark), folder), landing, lambda: run(spark, landing, f"{root}/work"))
 
 
 def _run(query_builder) -> None:
@@ -76,6 +71,28 @@ def _batch_writer(target: str):
     return write
 
 
+def _written(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """Rows written under ``root``; None before the first write."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(root)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Rows that earlier batch ids wrote under ``root``; None before the first write."""
+    rows = _written(spark, root)
+    return None if rows is None else rows.filter(F.col("batch_id") < batch_id)
+
+
+def _output(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Rows written under ``root``, or none of that schema before the first write."""
+    rows = _written(spark, root, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
 # ---------------------------------------------------------------- hourly volume
 
 def hourly_volume_stream(stream: DataFrame) -> DataFrame:
@@ -92,7 +109,7 @@ def run_hourly_volume(spark: SparkSession, landing: str, root: str) -> DataFrame
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(updates))
          .option("checkpointLocation", f"{root}/checkpoint"))
     # The last update of each window is its final count.
-    rows = spark.read.parquet(updates)
+    rows = _output(spark, updates, "window_start timestamp, source string, n bigint, batch_id int")
     last = rows.groupBy("window_start", "source").agg(F.max_by("n", "batch_id").alias("n"))
     return last
 
@@ -105,16 +122,7 @@ def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     watermark, so each batch is filtered by the watermark of all earlier
     batches.
     """
-    root = stream_root(spark, folder, "hourly_volume")
-    landing = f"{root}/landing"
-    batches = load_batches(prepare(spark), folder)
-    result = None
-    for ms in batch_times(batches):
-        write_landing_batch(batches.filter(F.unix_millis("batch_ts") == ms), landing, ms)
-        result = run_hourly_volume(spark, landing, root)
-    if result is None:
-        return spark.createDataFrame([], "window_start timestamp, source string, n bigint")
-    return result
+    return replay(spark, folder, "hourly_volume", run_hourly_volume)
 
 
 # ---------------------------------------------------------------- dedup
@@ -123,16 +131,6 @@ def _first_rows(batch: DataFrame) -> DataFrame:
     return dedup_posts(batch).select("id", "source", "batch_ts", "additional_data")
 
 
-def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Rows that earlier batch ids wrote under ``root``; None before the first write."""
-    try:
-        return spark.read.parquet(root).filter(F.col("batch_id") < batch_id)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def run_dedup(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Pass each id once: a micro-batch's first row per id unless an earlier batch already passed it.
 
@@ -151,12 +149,13 @@ def run_dedup(spark: SparkSession, landing: str, root: str) -> DataFrame:
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(output).select("id", "source", "batch_ts", "additional_data")
+    schema = "id string, source string, batch_ts timestamp, additional_data string"
+    return _output(spark, output, schema).select("id", "source", "batch_ts", "additional_data")
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each post id passed through once, the first to arrive winning."""
-    return run_dedup(spark, replayed_landing(spark, folder), stream_root(spark, folder, "dedup"))
+    return replay(spark, folder, "dedup", run_dedup)
 
 
 # ---------------------------------------------------------------- landing table
@@ -180,12 +179,12 @@ def run_land_batches(spark: SparkSession, landing: str, root: str) -> DataFrame:
          .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint_table"))
     _run(invalid.writeStream.format("parquet").option("path", f"{root}/quarantine")
          .option("checkpointLocation", f"{root}/checkpoint_quarantine"))
-    return spark.read.parquet(f"{root}/table").select(*ENVELOPE_COLUMNS, "batch_ts")
+    return _output(spark, f"{root}/table", f"{ENVELOPE_SCHEMA}, batch_ts timestamp").select(*ENVELOPE_COLUMNS, "batch_ts")
 
 
 def stream_land_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Validated batch rows landed into a table partitioned by batch hour and source."""
-    return run_land_batches(spark, replayed_landing(spark, folder), stream_root(spark, folder, "land_batches"))
+    return replay(spark, folder, "land_batches", run_land_batches)
 
 
 # ---------------------------------------------------------------- scoring
@@ -217,7 +216,7 @@ def run_score(spark: SparkSession, landing: str, root: str) -> DataFrame:
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(output).drop("batch_id")
+    return _output(spark, output, jobs.HOURLY_EXPORT_SCHEMA).drop("batch_id")
 
 
 def _score_new(scored: DataFrame, store: ArtefactStore, version: str) -> DataFrame:
@@ -234,7 +233,7 @@ def _score_new(scored: DataFrame, store: ArtefactStore, version: str) -> DataFra
 
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving batch scored against the artefacts trained on the first batch."""
-    return run_score(spark, replayed_landing(spark, folder), stream_root(spark, folder, "score"))
+    return replay(spark, folder, "score", run_score)
 
 
 # ---------------------------------------------------------------- batch twins as DuckDB statements
@@ -251,7 +250,7 @@ marks AS (
   FROM batch_max
 )
 SELECT date_trunc('hour', v.event_ts) AS window_start, v.source, count(*) AS n
-FROM valid v JOIN marks k USING (batch_ts)
+FROM valid v JOIN marks k ON v.batch_ts IS NOT DISTINCT FROM k.batch_ts
 WHERE k.wm IS NULL OR date_trunc('hour', v.event_ts) + INTERVAL 1 HOUR > k.wm
 GROUP BY 1, 2"""
 
@@ -269,18 +268,16 @@ WHERE id IS NOT NULL AND source IN ('reddit', 'twitter', 'imgur', 'memedroid')
 SUBMISSION_SCHEMA = "request_id bigint, received_at timestamp, endpoint string, body string"
 
 
-def _insert_posts(batch: DataFrame, stored_posts: DataFrame | None,
-                  sources: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(posts first stored by this slice, source names first seen here, refused post records)."""
+def _insert_posts(batch: DataFrame, stored_posts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(posts first stored by this slice, refused post records)."""
     from postlens.operators import serving as SV
-    fresh, table, rejects = SV.load_posts_from(batch, sources)
-    added_sources = table.join(sources.select("name"), "name", "left_anti")
+    fresh, rejects = SV.first_posts(batch)
     if stored_posts is None:
-        return fresh, added_sources, rejects
+        return fresh, rejects
     repeat = fresh.join(stored_posts.select("meme_id"), "meme_id", "left_semi")
     rejects = rejects.unionByName(
         repeat.select("request_id", F.lit(SV.POSTS_ENDPOINT).alias("endpoint"), F.lit("duplicate").alias("reason")))
-    return fresh.join(stored_posts.select("meme_id"), "meme_id", "left_anti"), added_sources, rejects
+    return fresh.join(stored_posts.select("meme_id"), "meme_id", "left_anti"), rejects
 
 
 def _insert_children(batch: DataFrame, endpoint: str, parents: DataFrame,
@@ -306,20 +303,18 @@ def run_serving_load(spark: SparkSession, landing: str, sources: DataFrame, root
 
     Records of earlier slices always arrived earlier, so an id stored before
     wins over every record of the current slice; a retried slice rewrites
-    only the folders of its batch id.
+    only the folders of its batch id.  Posts are stored with their source's
+    name; keys are given over all stored names, so they do not depend on the
+    order in which names arrive.
     """
     from postlens.operators import serving as SV
 
     def write(df: DataFrame, batch_id: int) -> None:
         batch = df.persist()
-        stored = {t: _earlier(spark, f"{root}/{t}", batch_id) for t in ("posts", "sources", "scores", "clusters")}
+        stored = {t: _earlier(spark, f"{root}/{t}", batch_id) for t in ("posts", "scores", "clusters")}
         stored = {t: (v.drop("batch_id") if v is not None else None) for t, v in stored.items()}
-        known_sources = sources.select("source_id", "name")
-        if stored["sources"] is not None:
-            known_sources = known_sources.unionByName(stored["sources"].select("source_id", "name"))
-        posts, added_sources, rejects = _insert_posts(batch, stored["posts"], known_sources)
+        posts, rejects = _insert_posts(batch, stored["posts"])
         posts.write.mode("overwrite").parquet(f"{root}/posts/batch_id={batch_id}")
-        added_sources.write.mode("overwrite").parquet(f"{root}/sources/batch_id={batch_id}")
         parents = spark.read.parquet(f"{root}/posts").filter(F.col("batch_id") <= batch_id).drop("batch_id")
         for endpoint, name in ((SV.SCORES_ENDPOINT, "scores"), (SV.CLUSTERS_ENDPOINT, "clusters")):
             kept, refused = _insert_children(batch, endpoint, parents, stored[name])
@@ -328,10 +323,11 @@ def run_serving_load(spark: SparkSession, landing: str, sources: DataFrame, root
         rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
         batch.unpersist()
 
-    stream = (spark.readStream.schema(SUBMISSION_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", True).json(landing))
+    stream = spark.readStream.schema(SUBMISSION_SCHEMA).option("recursiveFileLookup", True).json(landing)
     _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/posts").select("meme_id", "url", "image_path", "source_id", "meme_datetime")
+    schema = "meme_id string, url string, image_path string, source string, meme_datetime timestamp"
+    posts, _ = SV.with_source_keys(_output(spark, f"{root}/posts", schema), sources)
+    return posts.select("meme_id", "url", "image_path", "source_id", "meme_datetime")
 
 
 def stream_serving_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -341,10 +337,10 @@ def stream_serving_load(spark: SparkSession, folder: str, root: str | None = Non
     checkpoint and the tables under ``<root>/work``.
     """
     from postlens.sources.tables import read_table
-    from postlens.streaming.replay import land_records_in_order
     spark = prepare(spark)
     root = root or stream_root(spark, folder, "serving_load")
     submissions = read_table(spark, folder, "api_submissions")
-    land_records_in_order(submissions.select("request_id", "received_at", "endpoint", "body"),
-                          f"{root}/landing", "received_at", slice_unit="quarter")
-    return run_serving_load(spark, f"{root}/landing", read_table(spark, folder, "source_names"), f"{root}/work")
+    sources = read_table(spark, folder, "source_names")
+    return land_records_in_order(
+        submissions.select("request_id", "received_at", "endpoint", "body"), f"{root}/landing", "received_at", "quarter",
+        lambda: run_serving_load(spark, f"{root}/landing", sources, f"{root}/work"))

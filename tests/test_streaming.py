@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postlens.operators.posts import load_batches
 from postlens.sources.landing import dedup_posts
 from postlens.streaming import jobs as S
-from postlens.streaming.replay import land_in_order
+from postlens.streaming.replay import land_in_order, land_records_in_order
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -34,13 +34,58 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001):
     S.run_dedup(spark, landing, work)
     S.run_hourly_volume(spark, landing, work + "_hv")
     land_in_order(batches.filter(F.col("batch_ts") == times[-1]), landing)
-    got = S.run_dedup(spark, landing, work)
+    S.run_dedup(spark, landing, work)
+    got = S.run_dedup(spark, landing, work)  # nothing new has arrived
     want = dedup_posts(batches).select("id", "source", "batch_ts", "additional_data")
     assert got.count() == want.count() == got.select("id").distinct().count()
     assert got.exceptAll(want).count() == 0
     vol = S.run_hourly_volume(spark, landing, work + "_hv")
-    full = S.run_hourly_volume(spark, landing, work + "_hv_full")
-    assert vol.exceptAll(full).count() == 0 and full.exceptAll(vol).count() == 0
+    assert_same_rows(vol, S.STREAM_HOURLY_VOLUME_SQL, sf0001)
+
+
+def test_part_files_do_not_matter(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="postlens-parts-", dir="/tmp")
+    batches, micro_batches = load_batches(spark, sf0001), []
+
+    def arrived():
+        rows = S.run_dedup(spark, root + "/landing", root + "/work")
+        micro_batches.append(len([d for d in os.listdir(root + "/work/output") if d.startswith("batch_id=")]))
+        return rows
+
+    got = land_in_order(batches.repartition(4), root + "/landing", arrived)
+    first = next(d for d in sorted(os.listdir(root + "/landing")) if d.startswith("batch="))
+    assert len([f for f in os.listdir(f"{root}/landing/{first}") if f.startswith("part-")]) == 4
+    assert micro_batches == list(range(1, batches.select("batch_ts").distinct().count() + 1))
+    assert_same_rows(got, S.STREAM_DEDUP_SQL, sf0001)
+
+
+def test_batch_without_a_time_comes_last(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="postlens-untimed-", dir="/tmp")
+    batches = load_batches(spark, sf0001).limit(5)
+    untimed = batches.withColumn("batch_ts", F.lit(None).cast("timestamp")).withColumn("id", F.concat(F.lit("x"), "id"))
+    got = land_in_order(batches.union(untimed), root + "/landing", lambda: S.run_dedup(spark, root + "/landing", root + "/work"))
+    assert got.filter("batch_ts IS NULL").count() == untimed.filter("id IS NOT NULL").select("id").distinct().count() > 0
+
+
+def test_empty_table_streams_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="postlens-empty-", dir="/tmp")
+    empty = spark.createDataFrame([], S.ENVELOPE_SCHEMA + ", batch_ts timestamp")
+    for run in (S.run_dedup, S.run_hourly_volume, S.run_land_batches):
+        work = f"{root}/{run.__name__}"
+        assert land_in_order(empty, work + "/landing", lambda: run(spark, work + "/landing", work + "/work")).isEmpty()
+
+
+def test_source_keys_do_not_follow_arrival(spark):
+    """Invented records: the source that sorts first is announced last."""
+    root = tempfile.mkdtemp(prefix="postlens-keys-", dir="/tmp")
+    body = '{"id": "%s", "url": "u", "image_path": "p", "source": "%s", "meme_timestamp": "10"}'
+    log = spark.createDataFrame(
+        [(1, "2020-01-05 00:00:00", "memes", body % ("a", "zeta")), (2, "2020-05-05 00:00:00", "memes", body % ("b", "alpha"))],
+        "request_id bigint, received_at string, endpoint string, body string").withColumn("received_at", F.to_timestamp("received_at"))
+    sources = spark.createDataFrame([(7, "reddit")], "source_id bigint, name string")
+    posts = land_records_in_order(log, root + "/landing", "received_at", "quarter",
+                                  lambda: S.run_serving_load(spark, root + "/landing", sources, root + "/work"))
+    assert {r.meme_id: r.source_id for r in posts.collect()} == {"a": 9, "b": 8}
 
 
 def test_repeated_runs_give_the_same_result(spark, sf0001):
@@ -51,6 +96,7 @@ def test_repeated_runs_give_the_same_result(spark, sf0001):
 
 def test_stream_score_outputs(spark, sf0001):
     out = S.stream_score(spark, sf0001)
+    assert out.count() > 0
     assert out.filter((F.col("upvotes_centile") < 0) | (F.col("upvotes_centile") > 1)).count() == 0
     assert out.count() == out.select("meme_id").distinct().count()
 
