@@ -25,7 +25,6 @@ from postlens.functions.payload import is_json_object
 from postlens.functions import payload as P
 from postlens.functions.sql_fragments import BATCH_ROWS_CTE, DEDUP_POSTS_CTE, EVENT_TS_EXPR, PARSED_BATCH_ROWS_CTES
 from postlens.operators.posts import load_batches, score_posts
-from postlens.operators.virality import place_against_snapshot
 from postlens.plans import jobs
 from postlens.plans.store import ArtefactStore
 from postlens.session import checkpoint_root, prepare
@@ -211,7 +210,7 @@ def run_score(spark: SparkSession, landing: str, root: str) -> DataFrame:
             jobs.run_daily(spark, scored, store, f"{root}/daily_export")
             out = spark.createDataFrame([], jobs.HOURLY_EXPORT_SCHEMA)
         else:
-            out = _score_new(scored, store, store.current())
+            out = jobs.score_new(scored, store, store.current())
         out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(write)
@@ -219,18 +218,6 @@ def run_score(spark: SparkSession, landing: str, root: str) -> DataFrame:
     return _output(spark, output, jobs.HOURLY_EXPORT_SCHEMA).drop("batch_id")
 
 
-def _score_new(scored: DataFrame, store: ArtefactStore, version: str) -> DataFrame:
-    from postlens.operators import topics
-    fresh = scored.filter(F.col("eligible") & F.col("event_ts").isNotNull() & F.col("url").isNotNull()
-                          & F.col("image_path").isNotNull())
-    predicted = topics.assign(store.model(version), fresh).select(
-        "id", "url", "image_path", "source", F.col("score").alias("upvotes"), "event_ts", "prediction")
-    placed = place_against_snapshot(predicted, store.snapshot(version))
-    return placed.join(F.broadcast(store.names(version)), "prediction", "left").select(
-        F.col("id").alias("meme_id"), "url", "image_path", "source", F.col("event_ts").alias("meme_datetime"),
-        "upvotes", "upvotes_centile", "cluster")
-
-
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving batch scored against the artefacts trained on the first batch."""
     return replay(spark, folder, "score", run_score)
