@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import (
-    IDF, PCA, HashingTF, StandardScaler, StopWordsRemover, Tokenizer, Word2Vec)
+    IDF, PCA, HashingTF, StandardScaler, StopWordsRemover, Tokenizer, Word2Vec, Word2VecModel)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,14 +123,27 @@ def hashed_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     return idf.transform(tf).select("id", vector_to_array("tfidf").alias("features"))
 
 
+def fit_word_vectors(tokens: DataFrame) -> Word2VecModel:
+    """Word vectors learned from ``words``, laid out by ``id``."""
+    return word2vec(_w2v_partitions(tokens.sparkSession)).fit(_training_layout(tokens.select("id", "words"), "id"))
+
+
+def word_vectors(tokens: DataFrame) -> DataFrame:
+    """``id`` and the mean vector of its ``words``; zeros where no word occurs ``MIN_COUNT`` times in all texts."""
+    counts = tokens.select(F.explode("words").alias("word")).groupBy("word").count()
+    if counts.filter(F.col("count") >= MIN_COUNT).isEmpty():
+        # Without a single frequent word there is nothing to fit.
+        return tokens.select("id", F.array_repeat(F.lit(0.0), VECTOR_SIZE).alias("features"))
+    return fit_word_vectors(tokens).transform(tokens).select("id", vector_to_array("w2v").alias("features"))
+
+
 class TopicFeatures:
     """Word vectors learned over all posts, the standardiser and k-means fitted on distinct texts."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int = K):
         posts = load_posts(spark, folder)
         self.posts = stop_words().transform(tokens_of(posts))
-        w2v_input = _training_layout(self.posts.select("id", "words"), "id")
-        self.w2v = word2vec(_w2v_partitions(spark)).fit(w2v_input)
+        self.w2v = fit_word_vectors(self.posts)
         vectors = self.w2v.transform(self.posts)
         train_ids = posts.groupBy("text").agg(F.min("id").alias("id")).select("id")
         self.training = vectors.join(train_ids, "id", "left_semi")
@@ -154,8 +167,7 @@ def topic_features(spark: SparkSession, folder: str, k: int = K) -> TopicFeature
 
 def word2vec_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean learned word vector (50 dimensions) of each post's non-stop-word tokens."""
-    tf = topic_features(spark, folder)
-    return tf.w2v.transform(tf.posts).select("id", vector_to_array("w2v").alias("features"))
+    return word_vectors(stop_words().transform(tokens_of(load_posts(spark, folder))))
 
 
 def standardise_features(spark: SparkSession, folder: str) -> DataFrame:

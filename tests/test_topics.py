@@ -24,6 +24,11 @@ def test_stop_words_are_the_standard_list(spark):
     assert out == ["cat", "me,"]
 
 
+def test_texts_of_rare_words_get_zeros(spark):
+    tokens = spark.createDataFrame([("a", ["rare", "words"]), ("b", [])], "id string, words array<string>")
+    assert {r.id: r.features for r in topics.word_vectors(tokens).collect()} == {"a": [0.0] * 50, "b": [0.0] * 50}
+
+
 @pytest.fixture(scope="module")
 def features(spark, sf001):
     return topics.topic_features(spark, sf001)
