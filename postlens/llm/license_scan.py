@@ -5,6 +5,8 @@ each licence family and on sentences that only sound like them, gives a
 family's probability. The threshold below which a paragraph stays unknown is
 calibrated on sentences kept out of training, and a prediction counts only if
 the paragraph also shares enough words with one of the family's templates.
+Notices are often wrapped, so runs of neighbouring lines are scored too, and
+the run that fits best counts.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.expressions import read_table
@@ -69,6 +71,12 @@ TEMPLATES = {
 # A notice of any family holds one of these words, so other paragraphs are not scored.
 NOTICE_WORDS = r"(?i)licen[cs]|redistribut|copyright|creative commons|\bgpl\b|hereby granted"
 MIN_SHARED_WORDS = 0.6
+# Runs of lines to score from each line on. A run grows only while its first half is shorter than NOTICE_CHARS,
+# which is about twice the longest template.
+RUN_LINES = [1, 2, 4, 8, 16, 32, 64]
+NOTICE_CHARS = 300
+# A line without letters and digits ends a paragraph, as an empty comment line does.
+BLANK_LINE = r"(?:^|\n)[^\p{L}\p{N}\n]*(?=\n|\z)"
 
 
 def _bare(column: str):
@@ -115,20 +123,47 @@ def train(spark: SparkSession) -> tuple[PipelineModel, float]:
     return model, min(max(0.5, highest), 0.9)
 
 
+def _runs(lines: Column) -> Column:
+    """Runs of neighbouring lines inside a paragraph, each with its first ``line`` (from 0) and its text, ``notice``."""
+
+    def run(first: Column, i: Column, size: int) -> Column:
+        if size == 1:
+            return F.when(~first.rlike(BLANK_LINE), F.struct(i.alias("line"), first.alias("notice")))
+        half = F.array_join(F.slice(lines, i + 1, F.lit(size // 2)), "\n")
+        text = F.array_join(F.slice(lines, i + 1, F.lit(size)), "\n")
+        grows = (i + size // 2 < F.size(lines)) & (F.length(half) < NOTICE_CHARS) & ~half.rlike(BLANK_LINE)
+        return F.when(grows, F.struct(i.alias("line"), F.get(F.split(text, BLANK_LINE, 2), F.lit(0)).alias("notice")))
+
+    runs = F.transform(lines, lambda first, i: F.array(*[run(first, i, size) for size in RUN_LINES]))
+    return F.filter(F.flatten(runs), lambda x: x.isNotNull())
+
+
+def _apart(found: Column) -> Column:
+    """The entries of ``found`` that share no line with an earlier one that is kept."""
+    return F.aggregate(
+        found,
+        F.slice(found, 1, 0),
+        lambda kept, x: F.when(
+            F.exists(kept, lambda k: (x["line"] < k["line"] + k["size"]) & (k["line"] < x["line"] + x["size"])), kept
+        ).otherwise(F.concat(kept, F.array(x))),
+    )
+
+
 def find_licenses(docs: DataFrame, model: PipelineModel, threshold: float) -> DataFrame:
-    """One row per paragraph that looks like a licence notice.
+    """One row per licence notice, and per other line that looks like one.
 
-    Returns ``doc_id``, ``line`` (from 0), ``family``, ``probability``,
-    ``shared_words`` (of the closest template) and ``notice``, the paragraph.
-    ``family`` is ``unknown`` where the classifier or the templates do not
-    confirm a known one. Null and empty texts have no paragraphs; repeated rows
-    are reported as often as they occur.
+    Returns ``doc_id``, ``line`` (the first, from 0), ``family``,
+    ``probability``, ``shared_words`` (of the closest template) and ``notice``,
+    the text of one or more lines. ``family`` is ``unknown`` where the
+    classifier or the templates do not confirm a known one. Null and empty
+    texts have no notices; repeated rows are reported as often as they occur.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-    found = lines.filter(F.col("notice").rlike(NOTICE_WORDS)).withColumn("text", _bare("notice"))
+    likely = docs.filter(F.col("text").rlike(NOTICE_WORDS)).withColumn("row", F.monotonically_increasing_id())
+    runs = likely.select("row", "doc_id", F.split("text", "\n").alias("lines")).select("row", "doc_id", F.inline(_runs(F.col("lines"))))
+    found = runs.filter(F.col("notice").rlike(NOTICE_WORDS)).withColumn("text", _bare("notice"))
     names = F.array(*[F.lit(x) for x in TEMPLATES])
     scored = model.transform(found).select(
-        "doc_id", "line", "notice", F.array_distinct("words").alias("words"),
+        "row", "doc_id", "line", "notice", F.size(F.split("notice", "\n")).alias("size"), F.array_distinct("words").alias("words"),
         F.get(names, F.col("prediction").cast("int")).alias("best"), F.array_max(vector_to_array("probability")).alias("probability"),
     )
     shared = F.lit(0.0)
@@ -136,9 +171,17 @@ def find_licenses(docs: DataFrame, model: PipelineModel, threshold: float) -> Da
         sets = [F.array_distinct(F.array(*[F.lit(w) for w in text.split()])) for text in texts]
         overlaps = [F.size(F.array_intersect("words", s)) / F.size(s) for s in sets]
         shared = F.when(F.col("best") == name, F.greatest(*overlaps)).otherwise(shared)
-    confirmed = (F.col("probability") > threshold) & (F.col("shared_words") >= MIN_SHARED_WORDS)
-    return scored.withColumn("shared_words", shared).select(
-        "doc_id", "line", F.when(confirmed, F.col("best")).otherwise(UNKNOWN).alias("family"), "probability", "shared_words", "notice"
+    confirmed = (F.col("best") != UNKNOWN) & (F.col("probability") > threshold) & (F.col("shared_words") >= MIN_SHARED_WORDS)
+    judged = scored.withColumn("shared_words", shared).withColumn("family", F.when(confirmed, F.col("best")).otherwise(UNKNOWN))
+    # Known families first, then the closest fit; of equal fits the shortest, so sure ones count alike.
+    fit = F.least("probability", F.lit(0.9)) * F.col("shared_words")
+    order = [(F.col("family") == UNKNOWN).alias("unknown"), (-fit).alias("misfit"), "size", "line"]
+    entry = F.struct(F.struct(*order).alias("order"), "doc_id", "line", "size", "family", "probability", "shared_words", "notice")
+    notices = judged.filter((F.col("family") != UNKNOWN) | (F.col("size") == 1)).groupBy("row").agg(
+        F.sort_array(F.collect_list(entry)).alias("found")
+    )
+    return notices.select(F.inline(_apart(F.col("found")))).select(
+        "doc_id", "line", "family", "probability", "shared_words", "notice"
     )
 
 

@@ -9,7 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.llm import chat_format, jaccard_join, language_id, line_dedup, passage_dedup, quality_rules, vector_search
+from postlens.llm import (
+    chat_format,
+    jaccard_join,
+    language_id,
+    license_scan,
+    line_dedup,
+    passage_dedup,
+    quality_rules,
+    vector_search,
+)
 from postlens.llm.components import connected_components
 
 WORDS = [f"{a}{b}" for a in ("ba", "ke", "li", "mo", "nu", "Pra", "sté") for b in ("d", "f", "g", "ra", "sto", "ti")]
@@ -156,6 +165,41 @@ def test_language_of_held_out_texts(spark):
     assert sum(found[i] == ("en" if i % 2 else "de") for i in found) >= 45
 
 
+@pytest.fixture(scope="module")
+def find_families(spark):
+    model, threshold = license_scan.train(spark)
+
+    def find(texts: list[str | None]) -> dict[int, list[tuple[int, str]]]:
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        rows = license_scan.find_licenses(table, model, threshold).collect()
+        return {i: sorted((r.line, r.family) for r in rows if r.doc_id == i) for i in range(len(texts))}
+
+    return find
+
+
+def test_wrapped_licence_notices(find_families):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify\n"
+        "it under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n"
+        "(at your option) any later version."
+    )
+    mit = (
+        "Permission is hereby granted, free of charge,\nto any person obtaining a copy of this software\n"
+        "and associated documentation files"
+    )
+    bsd = "# Redistribution and use in source\n# and binary forms, with or\n# without modification, are\n# permitted provided that"
+    around = "Some words about a garden and its old trees.\n{}\nThe trees are tall and the garden is green."
+    found = find_families([gpl, mit, bsd, around.format(gpl), "a\n\n" + mit, "This work is licensed under a Creative Commons\nAttribution NonCommercial 4.0 International License", None, ""])
+    families = {i: [family for _, family in rows if family != "unknown"] for i, rows in found.items()}
+    assert families == {0: ["gpl"], 1: ["mit"], 2: ["bsd"], 3: ["gpl"], 4: ["mit"], 5: ["cc-by-nc"], 6: [], 7: []}
+
+
+def test_neighbouring_licence_notices_stay_apart(find_families):
+    text = "The garden and its old trees.\nReleased under the MIT License.\nReleased under the MIT License.\nLicensed under CC BY 4.0\nYou need a valid driving license"
+    assert find_families([text]) == {0: [(1, "mit"), (2, "mit"), (3, "cc-by"), (4, "unknown")]}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public vocabularies")
 def test_tokens_are_packed_and_pieces_match_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
