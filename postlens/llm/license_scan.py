@@ -38,6 +38,7 @@ TEMPLATES = {
     "cc-by": [
         "licensed under cc by 4.0",
         "licensed under cc by sa 4.0",
+        "text available under cc by sa 4.0",
         "this work is licensed under a creative commons attribution 4.0 international license",
     ],
     "cc-by-nc": [
@@ -49,6 +50,8 @@ TEMPLATES = {
         "this work is licensed under the gnu general public license version 3",
         "this program is free software you can redistribute it and modify it under the terms of the gnu general public license",
         "released under the gpl version 2 or later",
+        "distributed under gpl version 3",
+        "licensed under the gpl version 3",
     ],
     "mit": [
         "released under the mit license",
@@ -68,8 +71,8 @@ TEMPLATES = {
         "a fishing license is required at this lake",
     ],
 }
-# A notice of any family holds one of these words, so other paragraphs are not scored.
-NOTICE_WORDS = r"(?i)licen[cs]|redistribut|copyright|creative commons|\bgpl\b|hereby granted"
+# A line with one of these words is reported even if no family is confirmed.
+NOTICE_WORDS = r"(?i)licen[cs]|redistribut|copyright|creative commons|\bgpl|hereby granted"
 MIN_SHARED_WORDS = 0.6
 # Runs of lines to score from each line on. A run grows only while its first half is shorter than NOTICE_CHARS,
 # which is about twice the longest template.
@@ -79,9 +82,28 @@ NOTICE_CHARS = 300
 BLANK_LINE = r"(?:^|\n)[^\p{L}\p{N}\n]*(?=\n|\z)"
 
 
-def _bare(column: str):
-    """Words of a paragraph with single blanks between them; a version number stays whole."""
-    return F.trim(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
+def _bare(column: str) -> Column:
+    """Words of a paragraph with single blanks between them; a version number stays whole, and ``v3`` is ``version 3``."""
+    text = F.regexp_replace(F.lower(column), r"v(?=\d)(?<=\bv|gplv)", " version ")
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
+
+
+def _word_set(text: str) -> Column:
+    return F.array(*[F.lit(w) for w in sorted(set(text.split()))])
+
+
+def _may_hold_notice(text: str, bare: Column) -> Column:
+    """False only where no part of a text shares enough words with a known family and no word hints at a notice."""
+    known = [text for name, texts in TEMPLATES.items() if name != UNKNOWN for text in texts]
+    # Compared once with all templates' words together, so that each template meets a few words only.
+    shared = F.array_intersect(F.split(bare, " "), _word_set(" ".join(known)))
+    close = F.exists(
+        F.array(shared),
+        lambda words: reduce(
+            Column.__or__, [F.size(F.array_intersect(words, _word_set(t))) / len(set(t.split())) >= MIN_SHARED_WORDS for t in known]
+        ),
+    )
+    return F.col(text).rlike(NOTICE_WORDS) | close
 
 
 def examples(spark: SparkSession) -> DataFrame:
@@ -158,9 +180,9 @@ def find_licenses(docs: DataFrame, model: PipelineModel, threshold: float) -> Da
     classifier or the templates do not confirm a known one. Null and empty
     texts have no notices; repeated rows are reported as often as they occur.
     """
-    likely = docs.filter(F.col("text").rlike(NOTICE_WORDS)).withColumn("row", F.monotonically_increasing_id())
+    likely = docs.filter(_may_hold_notice("text", _bare("text"))).withColumn("row", F.monotonically_increasing_id())
     runs = likely.select("row", "doc_id", F.split("text", "\n").alias("lines")).select("row", "doc_id", F.inline(_runs(F.col("lines"))))
-    found = runs.filter(F.col("notice").rlike(NOTICE_WORDS)).withColumn("text", _bare("notice"))
+    found = runs.withColumn("text", _bare("notice")).filter(_may_hold_notice("notice", F.col("text")))
     names = F.array(*[F.lit(x) for x in TEMPLATES])
     scored = model.transform(found).select(
         "row", "doc_id", "line", "notice", F.size(F.split("notice", "\n")).alias("size"), F.array_distinct("words").alias("words"),
@@ -168,8 +190,7 @@ def find_licenses(docs: DataFrame, model: PipelineModel, threshold: float) -> Da
     )
     shared = F.lit(0.0)
     for name, texts in TEMPLATES.items():
-        sets = [F.array_distinct(F.array(*[F.lit(w) for w in text.split()])) for text in texts]
-        overlaps = [F.size(F.array_intersect("words", s)) / F.size(s) for s in sets]
+        overlaps = [F.size(F.array_intersect("words", s)) / F.size(s) for s in map(_word_set, texts)]
         shared = F.when(F.col("best") == name, F.greatest(*overlaps)).otherwise(shared)
     confirmed = (F.col("best") != UNKNOWN) & (F.col("probability") > threshold) & (F.col("shared_words") >= MIN_SHARED_WORDS)
     judged = scored.withColumn("shared_words", shared).withColumn("family", F.when(confirmed, F.col("best")).otherwise(UNKNOWN))
@@ -177,7 +198,7 @@ def find_licenses(docs: DataFrame, model: PipelineModel, threshold: float) -> Da
     fit = F.least("probability", F.lit(0.9)) * F.col("shared_words")
     order = [(F.col("family") == UNKNOWN).alias("unknown"), (-fit).alias("misfit"), "size", "line"]
     entry = F.struct(F.struct(*order).alias("order"), "doc_id", "line", "size", "family", "probability", "shared_words", "notice")
-    notices = judged.filter((F.col("family") != UNKNOWN) | (F.col("size") == 1)).groupBy("row").agg(
+    notices = judged.filter((F.col("family") != UNKNOWN) | ((F.col("size") == 1) & F.col("notice").rlike(NOTICE_WORDS))).groupBy("row").agg(
         F.sort_array(F.collect_list(entry)).alias("found")
     )
     return notices.select(F.inline(_apart(F.col("found")))).select(

@@ -195,6 +195,11 @@ def test_wrapped_licence_notices(find_families):
     assert families == {0: ["gpl"], 1: ["mit"], 2: ["bsd"], 3: ["gpl"], 4: ["mit"], 5: ["cc-by-nc"], 6: [], 7: []}
 
 
+def test_short_licence_notices(find_families):
+    found = find_families(["Text available under CC BY-SA 4.0.", "Released under CC BY 4.0", "Distributed under GPLv3.", "Released in May"])
+    assert found == {0: [(0, "cc-by")], 1: [(0, "cc-by")], 2: [(0, "gpl")], 3: []}
+
+
 def test_neighbouring_licence_notices_stay_apart(find_families):
     text = "The garden and its old trees.\nReleased under the MIT License.\nReleased under the MIT License.\nLicensed under CC BY 4.0\nYou need a valid driving license"
     assert find_families([text]) == {0: [(1, "mit"), (2, "mit"), (3, "cc-by"), (4, "unknown")]}
