@@ -10,6 +10,7 @@ own pieces without a shuffle, and only the last window needs padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -30,12 +31,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoder(ranks_file: str):
-    """Byte-level BPE from a file of ``token rank`` lines; strings of special tokens count as plain text."""
+    """Byte-level BPE from a file of ``token rank`` lines.
+
+    The vocabulary's JSON file beside it, of the same name, lists the added
+    tokens, such as ``<|endoftext|>``; their strings become one token each.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenise(docs: DataFrame, ranks_file: str, end_id: int = END_OF_TEXT) -> DataFrame:
@@ -46,7 +54,7 @@ def tokenise(docs: DataFrame, ranks_file: str, end_id: int = END_OF_TEXT) -> Dat
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                rows.append(np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4").tobytes())
+                rows.append(np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4").tobytes())
             lengths = np.array([len(ids) // 4 for ids in rows], np.int64)
             starts = start + np.cumsum(lengths) - lengths
             start += int(lengths.sum())

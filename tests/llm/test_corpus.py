@@ -225,3 +225,16 @@ def test_tokens_are_packed_and_pieces_match_the_library(docs, texts):
     library = SentencePieceProcessor(model_file=model)
     decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model).collect()
     assert {r.doc_id: (r.ids, r.text) for r in decoded} == {d: (library.encode(t or ""), t or "") for d, t in texts.items()}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public vocabularies")
+def test_added_tokens_in_a_text_match_the_library(spark):
+    from tokenizers import Tokenizer
+
+    from postlens.llm import token_packing
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "x<|endoftext|", "<|endoftext |>  y"]
+    pieces = token_packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pieces}
+    assert found == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
