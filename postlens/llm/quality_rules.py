@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 from postlens.llm.expressions import SPACE_CLASS, read_table, words
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, and of other languages written with their letters:
+# Italian, Portuguese, Dutch, Swedish, Danish and Norwegian, Finnish, Hungarian, Indonesian and Malay, Swahili, Tagalog.
 STOP_WORDS = [
     "a", "and", "are", "as", "be", "by", "for", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with",
     "das", "der", "die", "ein", "eine", "für", "ist", "mit", "nicht", "sich", "und", "von", "zu",
     "dans", "des", "en", "est", "et", "la", "le", "les", "que", "un", "une",
     "con", "de", "del", "el", "las", "los", "para", "por", "se", "una", "y",
+    "che", "di", "il", "per", "sono", "com", "do", "não", "os", "uma", "een", "het", "niet", "van", "zijn",
+    "att", "det", "och", "som", "av", "er", "og", "til", "ei", "ja", "oli", "että", "az", "egy", "hogy", "nem",
+    "dan", "dengan", "ini", "untuk", "yang", "katika", "kwa", "na", "ya", "ang", "mga", "ng", "sa",
 ]
+# Letters of these languages; a text in which more than one letter in a hundred is another one is in none of them.
+COVERED_LETTERS = "a-zA-ZäöüßÄÖÜàâæçéèêëîïôœùûÿÀÂÆÇÉÈÊËÎÏÔŒÙÛŸáíñóúÁÍÑÓÚãõìòÃÕÌÒåøÅØőűŐŰ"
+MAX_OTHER_PERCENT = 1
 
 
 class Rule(NamedTuple):
@@ -31,7 +38,8 @@ class Rule(NamedTuple):
     high: float
 
 
-# Applied to documents that pass the base rules; ``stop_words`` counts the different ones in a text.
+# Applied to documents that pass the base rules; ``stop_words`` counts the different ones in a text, and is null
+# where a text has fewer than two and is in a language without a list. A rule does not apply to a null measure.
 RULES = [
     Rule("symbols_per_word", 0.0, 0.3),
     Rule("shouts_per_word", 0.0, 0.3),
@@ -51,6 +59,17 @@ def _count_matches(text: Column, character_class: str) -> Column:
     return (F.length(text) - F.length(F.regexp_replace(text, character_class + "+", ""))).cast("long")
 
 
+def _stop_words(w: Column, text: Column) -> Column:
+    """How many different stop words a text has; null if it lacks them because its language has no list."""
+
+    def count(n: Column) -> Column:
+        letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
+        others = F.length(F.regexp_replace(text, rf"[\P{{L}}{COVERED_LETTERS}]+", ""))
+        return F.when((n >= 2) | (100 * others <= MAX_OTHER_PERCENT * letters), n)
+
+    return _bind(F.size(F.array_intersect(w, F.array(*map(F.lit, STOP_WORDS)))), count)
+
+
 def _bind(value: Column, use) -> Column:
     """Evaluate ``value`` once and hand it to an expression that reads it many times."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -132,7 +151,7 @@ def measure(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").alias("n_lines"),
         _covered_words(F.col("starts")).alias("n_repeat_words"),
-        F.size(F.array_intersect("w", F.array(*map(F.lit, STOP_WORDS)))).alias("stop_words"),
+        _stop_words(F.col("w"), F.coalesce(F.col("row.text"), F.lit(""))).alias("stop_words"),
     )
     measured = counted.select(
         F.col("row"),
@@ -153,7 +172,7 @@ def measure(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     )
     verdict = ~F.col("base_failed")
     for rule in rules:
-        verdict = verdict & F.col(rule.measure).between(rule.low, rule.high)
+        verdict = verdict & F.coalesce(F.col(rule.measure).between(rule.low, rule.high), F.lit(True))
     return measured.withColumn("kept", verdict)
 
 

@@ -109,6 +109,21 @@ def test_quality_counts(spark):
     assert row.base_failed and not row.kept
 
 
+def test_quality_does_not_depend_on_the_language(spark):
+    # Made-up texts: random words of each language, and words without any function words.
+    parts = {
+        "ru": "и в не на что дом сад вода старый город пишет видит",
+        "el": "και το να είναι με σπίτι κήπος νερό παλιά πόλη γράφει βλέπει",
+        "ar": "في من على إلى بيت حديقة ماء قديم مدينة يكتب يرى هذا",
+        "pl": "i w nie się że dom ogród woda stary miasto pisze widzi książkę",
+        "it": "che di il per sono casa giardino acqua vecchio paese scrive vede",
+        "junk": "login menu home search click button footer header share tweet image video",
+    }
+    rows = [(name, " ".join(random.Random(1).choices(words.split(), k=80))) for name, words in parts.items()]
+    kept = {r.doc_id for r in quality_rules.keep_good(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert kept == parts.keys() - {"junk"}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for run in (passage_dedup.remove_repeated_passages, jaccard_join.similar_documents, line_dedup.deduplicate_lines, quality_rules.keep_good):
