@@ -78,10 +78,25 @@ POPULARITY_PATTERN = r"^(\d+)%\((\d+)\)\z"
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
+TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+
+# Spark also reads single-quoted texts and NaN; JSON knows neither.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_record(text: Column, schema: T.DataType) -> Column:
+    """One JSON object read with ``schema``; null for null, malformed text, other values or more than one value.
+
+    A mistyped field is null. The text is read as the only item of an array,
+    since Spark ignores what follows a single object.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def is_json_object(text: Column) -> Column:
     """True for one JSON object and nothing after it; false for null."""
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & single, F.lit(False))
+    return json_record(text, TEXT_MAP).isNotNull()
 
 
 def hashtag_texts(hashtags: Column) -> Column:
@@ -91,7 +106,7 @@ def hashtag_texts(hashtags: Column) -> Column:
 
 def parse_payload(source: str, json_col: str = "additional_data") -> Column:
     """Parse a payload with its source's schema; malformed JSON or a mistyped field gives null."""
-    return F.from_json(F.col(json_col), PAYLOAD_SCHEMAS[source])
+    return json_record(F.col(json_col), PAYLOAD_SCHEMAS[source])
 
 
 def payload_column(source: str) -> str:

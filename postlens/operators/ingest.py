@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.payload import is_json_object
+from postlens.functions.payload import json_record
 from postlens.functions import payload as P
 from postlens.functions.text import url_extension
 from postlens.session import prepare
@@ -191,10 +191,9 @@ def ocr_texts(responses: DataFrame) -> DataFrame:
     """
     latest = responses.groupBy("image_id").agg(
         F.max_by("response", F.struct("processed_at", "response")).alias("response"))
-    is_object = is_json_object(F.col("response"))
-    parsed = F.from_json(F.col("response"), OCR_RESPONSE)
+    parsed = json_record(F.col("response"), OCR_RESPONSE)
     first = F.try_element_at(parsed["textAnnotations"], F.lit(1))["description"]
-    text = F.when(is_object, F.replace(F.coalesce(first, F.lit("")), F.lit("\n"), F.lit(" ")))
+    text = F.when(parsed.isNotNull(), F.replace(F.coalesce(first, F.lit("")), F.lit("\n"), F.lit(" ")))
     return latest.select("image_id", text.alias("text"))
 
 

@@ -16,9 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from postlens.functions.payload import FIRST_SECOND, LAST_SECOND, is_json_object
+from postlens.functions.payload import FIRST_SECOND, LAST_SECOND, TEXT_MAP, json_record
 from postlens.session import materialise, prepare
 from postlens.sources.tables import read_table
 
@@ -38,16 +37,11 @@ REQUIRED = {
 INTEGER_TEXT = r"^-?[0-9]+\z"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
-BODY_MAP = T.MapType(T.StringType(), T.StringType())
-
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:
     """Add ``fields`` (the body as a text map) and ``bad_body`` (null, malformed or not an object)."""
-    is_object = is_json_object(F.col("body"))
-    return submissions.withColumns({
-        "fields": F.when(is_object, F.from_json(F.col("body"), BODY_MAP)),
-        "bad_body": ~is_object,
-    })
+    parsed = submissions.withColumn("fields", json_record(F.col("body"), TEXT_MAP))
+    return parsed.withColumn("bad_body", F.col("fields").isNull())
 
 
 def _field(name: str) -> Column:

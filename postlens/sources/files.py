@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.payload import is_json_object
+from postlens.functions.payload import TEXT_MAP, json_record
 
 CORRUPT = "_corrupt_record"
 
@@ -43,9 +43,7 @@ def split_export_lines(lines: DataFrame, text_col: str = "body", key_col: str =
     A line is kept when it is a JSON object whose ``timestamp`` is a number
     or numeric text.  A rejected line is never replaced by a neighbour.
     """
-    fields = F.from_json(F.col(text_col), T.MapType(T.StringType(), T.StringType()))
-    is_object = is_json_object(F.col(text_col))
-    rows = lines.select(key_col, text_col, F.when(is_object, fields).alias("f"))
+    rows = lines.select(key_col, text_col, json_record(F.col(text_col), TEXT_MAP).alias("f"))
     written = F.col("f").getItem("timestamp")
     # A cast alone would also take "Infinity" and "12d".
     stamp = F.when(written.rlike(r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"), written.try_cast("double"))
