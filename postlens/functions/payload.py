@@ -28,8 +28,7 @@ TWITTER_PAYLOAD = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("favorite_count", T.LongType()),
     T.StructField("retweet_count", T.LongType()),
-    # Hashtags land as objects {text, indices} from the search API, or as
-    # plain texts from envelopes assembled here; both read as text.
+    # Hashtags are objects {text, indices}; older batches hold plain texts. Both read as text.
     T.StructField("hashtags", T.ArrayType(T.StringType())),
 ])
 

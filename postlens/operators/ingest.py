@@ -93,7 +93,7 @@ WHERE r.position <= 1500 AND (t.stop IS NULL OR r.position < t.stop)
 
 # ---------------------------------------------------------------- imgur
 
-def imgur_envelopes(albums: DataFrame) -> DataFrame:
+def imgur_envelopes(albums: DataFrame, keep_tags: bool = False) -> DataFrame:
     """One envelope per image of each image-only album inside its pull's half-open window."""
     start, end = window_bounds_micros(F.col("pulled_at"))
     at = F.col("datetime") * 1_000_000
@@ -104,7 +104,7 @@ def imgur_envelopes(albums: DataFrame) -> DataFrame:
     return kept.select("*", F.explode("images").alias("img")).select(
         "pulled_at", F.col("img.id").alias("id"), "post_id", F.col("img.link").alias("url"),
         url_extension(F.col("img.link")).alias("extension"), F.lit("imgur").alias("source"),
-        "title", "datetime", "views", "ups", "downs", "points", "nsfw")
+        "title", "datetime", "views", "ups", "downs", "points", "nsfw", *(["tags"] if keep_tags else []))
 
 
 def ingest_imgur(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +132,12 @@ FROM imgs"""
 
 # ---------------------------------------------------------------- twitter
 
-def twitter_envelopes(tweets: DataFrame) -> DataFrame:
-    """English tweets with media inside each pull's closed window, one per (pull, hashtag, id)."""
+def twitter_envelopes(tweets: DataFrame, whole_hashtags: bool = False) -> DataFrame:
+    """English tweets with media inside each pull's closed window, one per (pull, hashtag, id).
+
+    Hashtags are their texts, or the search API's objects if ``whole_hashtags``.
+    """
+    hashtags = F.col("entities.hashtags") if whole_hashtags else F.transform("entities.hashtags", lambda h: h["text"])
     created = P.utc_text_to_timestamp(F.col("created_at"))
     start, end = window_bounds_micros(F.col("pulled_at"))
     has_media = F.coalesce(F.size("entities.media") > 0, F.lit(False))
@@ -145,19 +149,20 @@ def twitter_envelopes(tweets: DataFrame) -> DataFrame:
         "pulled_at", "query_hashtag", F.col("id").cast("string").alias("id"), first_media.alias("url"),
         url_extension(first_media).alias("extension"), F.lit("twitter").alias("source"),
         F.col("_ts").alias("created_at"), "text", "favorite_count", "retweet_count",
-        F.transform("entities.hashtags", lambda h: h["text"]).alias("hashtags"))
+        hashtags.alias("hashtags"))
 
 
-def ingest_twitter(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_twitter(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Hashtag search results inside each pull's window as twitter envelopes.
 
-    The envelopes are also written as JSON lines, one folder per hashtag and
-    pull; an existing target is refused rather than overwritten.
+    The envelopes are also written as JSON lines to ``target``, by default a
+    new folder, with one folder per hashtag and pull in it. A target that
+    exists is refused.
     """
     from postlens.session import work_folder
     envelopes = twitter_envelopes(read_table(prepare(spark), folder, "tweets"))
     (envelopes.withColumn("pull", F.date_format("pulled_at", "yyyyMMddHHmmss"))
-     .write.mode("errorifexists").partitionBy("query_hashtag", "pull").json(work_folder(spark, "ingest_twitter")))
+     .write.mode("errorifexists").partitionBy("query_hashtag", "pull").json(target or work_folder(spark, "ingest_twitter")))
     return envelopes
 
 
@@ -237,7 +242,7 @@ def assemble(reddit: DataFrame, imgur: DataFrame, twitter: DataFrame, memedroid:
         reddit.select("id", "url", "extension", "source", "pulled_at",
                       _json("date", "title", "upvotes", "upvote_ratio").alias("additional_data")),
         imgur.select("id", "url", "extension", "source", "pulled_at",
-                     _json("title", "datetime", "views", "ups", "downs", "points", "nsfw").alias("additional_data")),
+                     _json("title", "datetime", "views", "ups", "downs", "points", "nsfw", "tags").alias("additional_data")),
         twitter.select("id", "url", "extension", "source", "pulled_at",
                        _json(F.col("id").cast("bigint").alias("id"),
                              F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"),
@@ -265,8 +270,8 @@ def assemble_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     memedroid = memedroid_envelopes(fields, keep_pull=True)
     envelopes = assemble(
         reddit_envelopes(read_table(spark, folder, "reddit_listings"), keep_pull=True),
-        imgur_envelopes(read_table(spark, folder, "imgur_albums")),
-        twitter_envelopes(read_table(spark, folder, "tweets")),
+        imgur_envelopes(read_table(spark, folder, "imgur_albums"), keep_tags=True),
+        twitter_envelopes(read_table(spark, folder, "tweets"), whole_hashtags=True),
         memedroid,
         ocr_texts(read_table(spark, folder, "ocr_results")))
     # Each pull lands as the batch of its hour.

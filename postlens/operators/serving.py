@@ -136,6 +136,16 @@ def _accept_children(submissions: DataFrame, endpoint: str, posts: DataFrame) ->
     return accepted, refused
 
 
+def accepted_scores(submissions: DataFrame, posts: DataFrame) -> DataFrame:
+    """Every valid score record of a stored post: ``request_id``, ``received_at``, ``meme_id`` and the values."""
+    accepted, _ = _accept_children(submissions, SCORES_ENDPOINT, posts)
+    return accepted.select("request_id", "received_at", F.col("id").alias("meme_id"), *_score_values())
+
+
+def _score_values() -> list[Column]:
+    return [_field("upvotes").try_cast("bigint").alias("upvotes"), _field("upvotes_centile").try_cast("double").alias("upvotes_centile")]
+
+
 def _first_accepted(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = _first_per_id(accepted)
     kept = accepted.join(first, (accepted["id"] == first["id"]) & (accepted["request_id"] == first["_first_id"]),
@@ -149,8 +159,7 @@ def load_scores_from(submissions: DataFrame, posts: DataFrame) -> tuple[DataFram
     """(stored scores, refused score records)."""
     accepted, refused = _accept_children(submissions, SCORES_ENDPOINT, posts)
     kept, dup = _first_accepted(accepted)
-    scores = kept.select(F.col("id").alias("meme_id"), _field("upvotes").try_cast("bigint").alias("upvotes"),
-                         _field("upvotes_centile").try_cast("double").alias("upvotes_centile"))
+    scores = kept.select(F.col("id").alias("meme_id"), *_score_values())
     return scores, refused.unionByName(dup)
 
 
@@ -165,8 +174,7 @@ def load_clusters_from(submissions: DataFrame, posts: DataFrame) -> tuple[DataFr
 def upsert_scores_from(submissions: DataFrame, posts: DataFrame) -> DataFrame:
     """Update mode: per post the latest accepted score wins; ``replaced`` when more than one was accepted."""
     accepted, _ = _accept_children(submissions, SCORES_ENDPOINT, posts)
-    values = F.struct(_field("upvotes").try_cast("bigint").alias("upvotes"),
-                      _field("upvotes_centile").try_cast("double").alias("upvotes_centile"))
+    values = F.struct(*_score_values())
     latest = accepted.groupBy("id").agg(
         F.max_by(values, F.struct("received_at", "request_id")).alias("_last"),
         F.count(F.lit(1)).alias("_n"))
@@ -206,39 +214,6 @@ class ServingStore:
                         "upvotes", "upvotes_centile", "cluster"))
 
 
-def publish_store(spark: SparkSession, folder: str, names=("sources", "posts", "scores", "clusters", "rejects")):
-    """Load the submissions and publish the named serving tables (and refusals) as new table versions."""
-    from postlens.plans.store import TableStore
-    from postlens.session import work_folder
-    store = ServingStore.read(spark, folder)
-    tables = TableStore(spark, work_folder(spark, "serving"))
-    available = {"sources": lambda: store.sources, "posts": lambda: store.posts, "scores": lambda: store.scores,
-                 "clusters": lambda: store.clusters, "rejects": store.rejects,
-                 "post_rejects": lambda: store.post_rejects, "score_rejects": lambda: store.score_rejects,
-                 "cluster_rejects": lambda: store.cluster_rejects}
-    for name in names:
-        tables.publish(name, available[name]())
-    return store, tables
-
-
-def load_serving_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts table: the first valid announcement per id, with its source key (written with sources and refusals)."""
-    _, tables = publish_store(spark, folder, ("sources", "posts", "post_rejects"))
-    return tables.read("posts")
-
-
-def load_serving_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores table: first accepted score per stored post (insert only; refusals kept with reasons)."""
-    _, tables = publish_store(spark, folder, ("scores", "score_rejects"))
-    return tables.read("scores")
-
-
-def load_serving_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters table: first accepted label per stored post (insert only; refusals kept with reasons)."""
-    _, tables = publish_store(spark, folder, ("clusters", "cluster_rejects"))
-    return tables.read("clusters")
-
-
 def submission_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every refused post, score or label record with the first reason that applies."""
     return ServingStore.read(spark, folder).rejects()
@@ -246,11 +221,10 @@ def submission_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_serving_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores table in update mode: the latest accepted score per stored post, published as a new version."""
-    store, tables = publish_store(spark, folder, ("scores",))
-    upserted = upsert_scores_from(store.submissions, store.posts_full)
-    version = tables.publish("scores", upserted.select("meme_id", "upvotes", "upvotes_centile"))
-    changed = tables.read("scores", version)
-    return changed.join(upserted.select("meme_id", "replaced"), "meme_id")
+    from postlens.plans.store import TableStore, default_store_root
+    store = ServingStore.read(spark, folder)
+    tables = TableStore(spark, default_store_root(spark, folder))
+    return tables.read("latest_scores", tables.publish("latest_scores", upsert_scores_from(store.submissions, store.posts_full)))
 
 
 def serving_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +260,7 @@ checked AS (
          WHEN endpoint = 'memes_clusters' AND (f_id IS NULL OR f_cluster IS NULL) THEN 'missing_field'
          WHEN endpoint = 'memes' AND NOT (regexp_full_match(f_ts, '-?[0-9]+') AND TRY_CAST(f_ts AS BIGINT) IS NOT NULL) THEN 'bad_value'
          WHEN endpoint = 'memes_scores' AND NOT (regexp_full_match(f_upvotes, '-?[0-9]+') AND TRY_CAST(f_upvotes AS BIGINT) IS NOT NULL
-                                                 AND regexp_full_match(f_centile, '-?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) THEN 'bad_value'
+                                                 AND regexp_full_match(f_centile, '-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?')) THEN 'bad_value'
     END AS reason
   FROM fielded
 ),
@@ -339,7 +313,7 @@ latest AS (
 SELECT f_id AS meme_id, CAST(f_upvotes AS BIGINT) AS upvotes, CAST(f_centile AS DOUBLE) AS upvotes_centile, n > 1 AS replaced
 FROM latest WHERE rn = 1"""
 
-# The serving view as a CTE, shared by the dashboard and feed statements.
+# The serving view as a CTE, shared by the statements of other modules.
 SERVING_VIEW_CTES = f"""{_SQL_FIELDS},
 view AS (
   SELECT p.f_id AS meme_id, p.f_url AS url, p.f_image_path AS image_path, s.name AS source,
@@ -350,5 +324,11 @@ view AS (
   LEFT JOIN (SELECT * FROM child_rank WHERE endpoint = 'memes_clusters' AND rn = 1) cl ON cl.f_id = p.f_id
 )"""
 
+
+def serving_view_ctes(log: str) -> str:
+    """The same with posts and scores from another table of API records."""
+    return SERVING_VIEW_CTES.replace("FROM api_submissions", f"FROM {log}")
+
+
 SERVING_VIEW_SQL = f"""WITH {SERVING_VIEW_CTES}
 SELECT * FROM view"""

@@ -1,10 +1,10 @@
 """Text topics: tokens, stop words, TF-IDF, word vectors, standardisation, k-means, silhouette and PCA.
 
 All fitting is MLlib on DataFrames.  Training input is sorted by a key and
-spread over a fixed number of partitions first, because MLlib fits depend on
-the input layout; with a fixed layout the same data gives the same model.
-Only fitted parameters (vocabulary vectors, centres, axes) reach the Spark
-driver.
+spread over a fixed number of partitions first, so that a fit does not depend
+on the cluster's size.  Word vectors still differ somewhat from fit to fit,
+even on the same rows; jobs that must agree share one stored model.  Only
+fitted parameters (vocabulary vectors, centres, axes) reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import (
-    IDF, PCA, HashingTF, StandardScaler, StopWordsRemover, Tokenizer, Word2Vec, Word2VecModel)
+    IDF, PCA, HashingTF, SQLTransformer, StandardScaler, StopWordsRemover, Tokenizer, Word2Vec)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.posts import load_batches, load_posts
+from postlens.operators.posts import load_posts
 
 K = 7
 SEED = 2137
@@ -34,6 +34,7 @@ K_SWEEP = range(5, 11)
 # Partitions that fits train on. Word2Vec merges one model per partition, so this number shapes the
 # model; it is a constant, not the core count, and grows only by decision when the history does.
 FIT_PARTITIONS = 8
+WORD_PARTITIONS = FIT_PARTITIONS // 2
 
 
 def _training_layout(df: DataFrame, key: str) -> DataFrame:
@@ -53,9 +54,15 @@ def stop_words() -> StopWordsRemover:
     return StopWordsRemover(inputCol="words_raw", outputCol="words", locale="en_US")
 
 
-def word2vec(partitions: int = 1) -> Word2Vec:
-    return Word2Vec(vectorSize=VECTOR_SIZE, seed=SEED, minCount=MIN_COUNT, windowSize=WINDOW, maxIter=1,
-                    numPartitions=partitions, inputCol="words", outputCol="w2v")
+def word_vector_stages(tokens: DataFrame) -> list:
+    """Stages that turn ``words`` into their mean vector ``w2v``; zeros where no word occurs ``MIN_COUNT`` times in all texts."""
+    counts = tokens.select(F.explode("words").alias("word")).groupBy("word").count()
+    if counts.filter(F.col("count") >= MIN_COUNT).isEmpty():
+        # Nothing to learn from: a count of no words over as many buckets is a vector of zeros.
+        return [SQLTransformer(statement="SELECT *, CAST(array() AS array<string>) AS no_words FROM __THIS__"),
+                HashingTF(numFeatures=VECTOR_SIZE, inputCol="no_words", outputCol="w2v")]
+    return [Word2Vec(vectorSize=VECTOR_SIZE, seed=SEED, minCount=MIN_COUNT, windowSize=WINDOW, maxIter=1,
+                     numPartitions=WORD_PARTITIONS, inputCol="words", outputCol="w2v")]
 
 
 def scaler() -> StandardScaler:
@@ -63,29 +70,16 @@ def scaler() -> StandardScaler:
 
 
 def kmeans(k: int = K) -> KMeans:
-    return KMeans(k=k, seed=SEED, maxIter=MAX_ITER, tol=TOL, featuresCol="features", predictionCol="prediction")
-
-
-def _w2v_partitions(spark: SparkSession) -> int:
-    """Word2Vec trains one model copy per partition and merges them; keep each partition a bounded share."""
-    return FIT_PARTITIONS // 2
+    # The default solver for dense vectors fails where there are fewer distinct vectors than clusters.
+    return KMeans(k=k, seed=SEED, maxIter=MAX_ITER, tol=TOL, featuresCol="features", predictionCol="prediction", solver="row")
 
 
-def topic_pipeline(spark: SparkSession, k: int = K, standardise: bool = True) -> Pipeline:
-    """Tokens, stop words, mean word vectors, optional standardisation, k-means."""
-    stages = [tokenizer(), stop_words(), word2vec(_w2v_partitions(spark))]
-    if standardise:
-        stages.append(scaler())
-    else:
-        stages[-1].setOutputCol("features")
-    stages.append(kmeans(k))
-    return Pipeline(stages=stages)
-
-
-def fit_topic_model(training: DataFrame, k: int = K, standardise: bool = True, key: str = "id") -> PipelineModel:
-    """Fit the topic pipeline on rows with ``text`` (null read as '')."""
+def fit_topic_model(training: DataFrame, k: int = K, key: str = "id") -> PipelineModel:
+    """Fit tokens, stop words, mean word vectors, standardisation and k-means on rows with ``text`` (null read as '')."""
     data = _training_layout(with_text(training), key)
-    return topic_pipeline(training.sparkSession, k, standardise).fit(data)
+    words = [tokenizer(), stop_words()]
+    vectors = word_vector_stages(Pipeline(stages=words).fit(data).transform(data))
+    return Pipeline(stages=[*words, *vectors, scaler(), kmeans(k)]).fit(data)
 
 
 def assign(model: PipelineModel, posts: DataFrame) -> DataFrame:
@@ -93,12 +87,6 @@ def assign(model: PipelineModel, posts: DataFrame) -> DataFrame:
     return model.transform(with_text(posts))
 
 
-def distinct_training_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct text of the deduplicated posts, keyed by its smallest id."""
-    posts = load_posts(spark, folder)
-    return posts.groupBy("text").agg(F.min("id").alias("id"))
-
-
 # ---------------------------------------------------------------- per-stage queries
 
 def tokens_of(posts: DataFrame) -> DataFrame:
@@ -123,17 +111,13 @@ def hashed_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     return idf.transform(tf).select("id", vector_to_array("tfidf").alias("features"))
 
 
-def fit_word_vectors(tokens: DataFrame) -> Word2VecModel:
+def fit_word_vectors(tokens: DataFrame) -> PipelineModel:
     """Word vectors learned from ``words``, laid out by ``id``."""
-    return word2vec(_w2v_partitions(tokens.sparkSession)).fit(_training_layout(tokens.select("id", "words"), "id"))
+    return Pipeline(stages=word_vector_stages(tokens)).fit(_training_layout(tokens.select("id", "words"), "id"))
 
 
 def word_vectors(tokens: DataFrame) -> DataFrame:
-    """``id`` and the mean vector of its ``words``; zeros where no word occurs ``MIN_COUNT`` times in all texts."""
-    counts = tokens.select(F.explode("words").alias("word")).groupBy("word").count()
-    if counts.filter(F.col("count") >= MIN_COUNT).isEmpty():
-        # Without a single frequent word there is nothing to fit.
-        return tokens.select("id", F.array_repeat(F.lit(0.0), VECTOR_SIZE).alias("features"))
+    """``id`` and the mean vector of its ``words``."""
     return fit_word_vectors(tokens).transform(tokens).select("id", vector_to_array("w2v").alias("features"))
 
 
@@ -192,8 +176,7 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     The fitted model is saved as a new version under the shared checkpoint
     folder and the model pointer moves to it.
     """
-    from postlens.plans.jobs import default_store_root
-    from postlens.plans.store import new_version, point_to
+    from postlens.plans.store import default_store_root, new_version, point_to
     tf = topic_features(spark, folder)
     base = f"{default_store_root(spark, folder)}/kmeans_model"
     version = new_version()
@@ -263,9 +246,3 @@ def pca_centres(spark: SparkSession, folder: str) -> DataFrame:
     xy = vector_to_array("pca")
     return projected.select("cluster", xy[0].alias("x"), xy[1].alias("y"),
                             F.lit(explained[0]).alias("explained_1"), F.lit(explained[1]).alias("explained_2"))
-
-
-def batch_rows_for_training(spark: SparkSession, folder: str) -> DataFrame:
-    """All batch rows with non-null ids (repeats included)."""
-    return load_batches(spark, folder).filter(F.col("id").isNotNull())
-

@@ -14,7 +14,7 @@ import pytest
 from postlens.session import build_session
 
 TABLES = ("landed_posts", "reddit_listings", "imgur_albums", "tweets", "gallery_pages", "ocr_results",
-          "api_submissions", "web_requests", "source_names")
+          "api_submissions", "web_requests", "source_names", "score_refreshes", "export_lines", "stored_images")
 
 
 def data_root() -> str:
@@ -118,6 +118,13 @@ def rows_of(pdf: pd.DataFrame, cols) -> list:
     return sorted(out, key=repr)
 
 
+def sql_cases(*modules) -> list:
+    """Every job of the modules that has a DuckDB statement, as test parameters."""
+    return [pytest.param(getattr(module, name[:-4].lower()), getattr(module, name), id=name[:-4].lower())
+            for module in modules for name in sorted(dir(module))
+            if name.endswith("_SQL") and getattr(getattr(module, name[:-4].lower(), None), "__module__", None) == module.__name__]
+
+
 def assert_same_rows(spark_df, duck_sql: str, folder: str, columns=None):
     """The Spark result equals the DuckDB result as a multiset of rows."""
     a = spark_df.toPandas()

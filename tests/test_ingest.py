@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from postlens.operators import gallery, ingest
 from tests.conftest import assert_same_rows
@@ -85,6 +87,23 @@ def test_articles_end_with_the_container_and_keep_their_comments(spark):
     assert [r["is_video"] for r in gallery.fields_of(found).collect()] == [False, False]
 
 
+def test_class_names_count_whole_and_depth_does_not_matter(spark):
+    # A made-up page: look-alike classes, deep blocks before the article, and an image beside the real one.
+    article = ('<article id="x" class="wide gallery-item"><img class="img-responsive-ad" src="ad" alt="ad - meme">'
+               '<a class="dyn-link-ad" href="/ad">ad</a><img alt="a &gt; b > c - meme" src="real" class="img-responsive"></article>')
+    page = ('<div class="gallery-memes-container-side"><article class="gallery-item">side</article></div>'
+            '<nav class="hidden-xs"><a href="/wrong">x</a></nav><div class="gallery-memes-container">'
+            + "<div>" * 5 + "</div>" * 5 + "<div><div><div>" + article + "</div></div></div>"
+            '<article class="gallery-item-ad">ad</article></div><article class="gallery-item">after</article>'
+            '<nav class="hidden"><a class="next" href="/next">x</a></nav>')
+    pages = spark.createDataFrame([(1, "https://h.example/a", page, None)], "page_id bigint, url string, html string, pulled_at timestamp")
+    found = gallery.articles_of(pages)
+    assert [r.article_html for r in found.collect()] == [article]
+    fields = gallery.fields_of(found).first()
+    assert (fields.url, fields.title, fields.detail_link) == ("real", "a > b > c", None)
+    assert gallery.next_links_of(pages).first().next_url == "https://h.example/next"
+
+
 def test_fields(pages):
     rows = {r["article_index"]: r for r in gallery.fields_of(gallery.articles_of(pages)).collect()}
     first = rows[0]
@@ -127,3 +146,22 @@ def test_ocr_text_cases(spark):
     df = spark.createDataFrame(rows, "image_id string, response string, processed_at timestamp")
     got = {r["image_id"]: r["text"] for r in ingest.ocr_texts(df).collect()}
     assert got == {"a": "", "b": "a b", "c": "", "d": None, "e": "late"}
+
+
+def test_an_existing_target_of_tweets_is_refused(spark, sf0001, tmp_path):
+    target = str(tmp_path / "tweets")
+    ingest.ingest_twitter(spark, sf0001, target)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        ingest.ingest_twitter(spark, sf0001, target)
+
+
+def test_assembled_payloads_keep_the_raw_tags(spark, sf001):
+    payload = F.try_parse_json("additional_data")
+    rows = ingest.assemble_envelopes(spark, sf001).withColumn("p", payload)
+    tweets = rows.filter("source = 'twitter'").select("id", F.try_variant_get("p", "$.hashtags", "array<struct<text string, indices array<int>>>").alias("tags"))
+    raw = spark.read.parquet(f"{sf001}/tweets.parquet").select(F.col("id").cast("string"), "entities.hashtags").distinct()
+    assert tweets.join(raw, "id").filter(~F.col("tags").eqNullSafe(F.col("hashtags"))).count() == 0
+    albums = spark.read.parquet(f"{sf001}/imgur_albums.parquet").select(F.explode("images.id").alias("id"), F.col("tags").alias("raw")).distinct()
+    images = rows.filter("source = 'imgur'").select("id", F.try_variant_get("p", "$.tags", "array<struct<name string>>").alias("tags"))
+    assert images.join(albums, "id").filter(~F.col("tags").eqNullSafe(F.col("raw"))).count() == 0
+    assert tweets.filter("size(tags) > 0").count() > 0 and images.filter("size(tags) > 0").count() > 0

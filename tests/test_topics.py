@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import topics
+from postlens.operators import topics, virality
 from postlens.plans import jobs
 from tests.conftest import assert_same_rows
 
@@ -93,8 +93,15 @@ def test_enriched_posts_matches_sql(spark, sf001, odd):
     assert_same_rows(jobs.enriched_posts(spark, odd), jobs.ENRICHED_POSTS_SQL, odd)
 
 
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_daily_then_hourly(spark, sf001):
     daily = jobs.daily_refresh(spark, sf001)
+    # Centiles don't depend on the model.
+    exact = virality.virality_centile(spark, sf001).join(daily.select("id"), "id", "left_semi")
+    assert daily.count() > 0 and same_rows(daily.select("id", "upvotes", "upvotes_centile"), exact.select("id", "upvotes", "upvotes_centile"))
     centres = daily.select("upvotes_centile").agg(F.min("upvotes_centile"), F.max("upvotes_centile")).collect()[0]
     assert 0 < centres[0] <= centres[1] <= 1
     assert daily.filter(F.col("cluster").isNull()).count() == 0
@@ -102,11 +109,28 @@ def test_daily_then_hourly(spark, sf001):
     assert names <= topics.K
     hourly = jobs.hourly_score(spark, sf001)
     assert hourly.filter((F.col("upvotes_centile") < 0) | (F.col("upvotes_centile") > 1)).count() == 0
-    assert hourly.count() > 0
+    frozen = virality.frozen_percentile(spark, sf001).join(hourly.select(F.col("meme_id").alias("id")), "id", "left_semi")
+    assert hourly.count() > 0 and same_rows(hourly.select("meme_id", "upvotes", "upvotes_centile"), frozen.select("id", "upvotes", "upvotes_centile"))
     full = jobs.full_backfill(spark, sf001)
     assert full.count() <= daily.count()
 
 
+def test_models_fit_where_no_word_is_frequent(spark):
+    # Made-up captions of which no word occurs five times.
+    posts = spark.createDataFrame([(f"{i}", f"rare{i} caption{i}" if i % 7 else None) for i in range(20)], "id string, text string")
+    model = topics.fit_topic_model(posts)
+    found = topics.assign(model, posts)
+    assert found.count() == 20 and found.select("prediction").distinct().count() == 1
+
+
+def test_a_retrained_model_moves_every_post_once(spark, sf001):
+    moves = jobs.topic_changes(spark, sf001).collect()
+    assert sum(r["posts"] for r in moves) == topics.load_posts(spark, sf001).count()
+    assert len({r["old_cluster"] for r in moves}) <= topics.K and len({r["new_cluster"] for r in moves}) <= topics.K
+    for name in {r["old_cluster"] for r in moves}:
+        assert abs(sum(r["share"] for r in moves if r["old_cluster"] == name) - 1) < 1e-9
+
+
 def test_train_and_name(spark, sf001):
     names = jobs.train_and_name(spark, sf001).collect()
     assert sorted(r["prediction"] for r in names) == list(range(topics.K))
