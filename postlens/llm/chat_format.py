@@ -20,6 +20,12 @@ MARK = r"([<\[])(\\*)(\||/?s>|/?INST\])"
 ESCAPED = r"([<\[])\\(\\*)(\||/?s>|/?INST\])"
 
 
+# A field whose value is a string, up to that string and from its end on; or another string.
+STRINGS = r'("(?:[^"\\]++|\\.)*+"\s*+:\s*+")(?:[^"\\]++|\\.)*+(")|("(?:[^"\\]++|\\.)*+")'
+# Spark's JSON reader refuses longer strings than 20 million characters unless told otherwise.
+ANY_LENGTH = "map('maxStringLen', '2147483647')"
+
+
 class Layout(NamedTuple):
     """``shape``: field paths as Spark prints a record's schema, each scalar as ``_``; ``turns``: an expression over ``r``."""
 
@@ -53,8 +59,11 @@ LAYOUTS = [
 
 
 def fingerprint(record: Column) -> Column:
-    """Hash of a JSON record's nested field paths; null if it is no JSON."""
-    shape = F.schema_of_variant(F.try_parse_json(record))
+    """Hash of a JSON record's nested field paths; null if it is no JSON.
+
+    The texts are left out before parsing, so their length does not matter.
+    """
+    shape = F.schema_of_variant(F.try_parse_json(F.regexp_replace(record, STRINGS, "$1$2$3")))
     return F.xxhash64(F.regexp_replace(shape, r"(?<=[:<] |<)(STRING|VOID|BIGINT|DOUBLE|BOOLEAN|DECIMAL\(\d+,\d+\))(?=[,>])", "_"))
 
 
@@ -72,7 +81,7 @@ def to_turns(column: str) -> Column:
     mapped = [
         F.when(
             fingerprint(F.col(column)) == F.xxhash64(F.lit(layout.shape)),
-            F.expr(f"get(transform(array(from_json(`{column}`, '{layout.schema}')), r -> {layout.turns}), 0)"),
+            F.expr(f"get(transform(array(from_json(`{column}`, '{layout.schema}', {ANY_LENGTH})), r -> {layout.turns}), 0)"),
         ).cast(f"array<{TURN}>")
         for layout in LAYOUTS
     ]
