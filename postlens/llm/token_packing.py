@@ -46,15 +46,36 @@ def load_encoder(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+class TextEncoder:
+    """Token ids of any text.
+
+    The fast encoder gives up on texts with very long runs of blanks; those go
+    to the ``tokenizers`` library, which gives the same ids at a quarter of the speed.
+    """
+
+    def __init__(self, ranks_file: str):
+        self.fast, self.vocabulary, self.thorough = load_encoder(ranks_file), os.path.splitext(ranks_file)[0] + ".json", None
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            if self.thorough is None:
+                from tokenizers import Tokenizer
+
+                self.thorough = Tokenizer.from_file(self.vocabulary)
+            return self.thorough.encode(text, add_special_tokens=False).ids
+
+
 def tokenise(docs: DataFrame, ranks_file: str, end_id: int = END_OF_TEXT) -> DataFrame:
     """``doc_id``, ``ids`` (unsigned 32-bit little-endian, ``end_id`` last), ``part`` and ``start`` in that part."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = load_encoder(ranks_file), TaskContext.get().partitionId(), 0
+        encoder, part, start = TextEncoder(ranks_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                rows.append(np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4").tobytes())
+                rows.append(np.array([*encoder.encode(text or ""), end_id], "<u4").tobytes())
             lengths = np.array([len(ids) // 4 for ids in rows], np.int64)
             starts = start + np.cumsum(lengths) - lengths
             start += int(lengths.sum())
@@ -75,7 +96,7 @@ def pack(docs: DataFrame, ranks_file: str | None = None, window: int = WINDOW) -
     ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset`` in that
     sequence. Every token lies in exactly one piece. A null or empty text is
     its end token alone; repeated rows and rows without a ``doc_id`` are packed
-    like any other.
+    like any other. A text may have up to 500 million tokens, what one row holds.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "tokens")
