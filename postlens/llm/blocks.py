@@ -5,11 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Bytes of text per block, about.
+TEXT_PER_BLOCK = 1 << 24
 # Fields that neighbouring records share; they travel as differences.
 OWNERS = ("doc", "set")
 
 
+def block_count(docs: DataFrame) -> int:
+    """Blocks to deal the records of all texts into, and at least as many as Spark's shuffles have partitions."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TEXT_PER_BLOCK))
+
+
 def packed(records: np.ndarray) -> bytes:
     """Records column by column with their fields' bytes apart and repeated values as zeros, which compress well."""
     parts = []

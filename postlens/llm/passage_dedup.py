@@ -13,9 +13,8 @@ one record per byte:
    common extension, found by binary search over prefix hashes. Neighbours
    that agree over ``MIN_BYTES`` bytes are checked byte by byte.
 
-Spark deals runs, texts and answers out by hash in packed blocks. The number
-of blocks follows ``spark.sql.shuffle.partitions``, which bounds a block's
-size whatever the input's size.
+Spark deals runs, texts and answers out by hash in packed blocks. Their number
+follows the size of all texts, so a block stays small whatever the input's size.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.blocks import dealt, group_starts, packed, unpacked
+from postlens.llm.blocks import block_count, dealt, group_starts, packed, unpacked
 from postlens.llm.byte_hashes import PrefixHashes, joined, mixed, rolling, sliding_minimum
 from postlens.llm.expressions import read_table
 from postlens.session import work_folder
@@ -191,7 +190,7 @@ def _table(rows: list[tuple], names: list[str]) -> pd.DataFrame:
 def _removed_spans(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
     """Blocks of spans to remove, by block of documents, and the number of blocks."""
     spark = docs.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = block_count(docs)
 
     def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,14 +266,21 @@ def _text_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), block_of("doc_id").alias("block"))
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def _whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with every character of which a byte is gone."""
+    starts = np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(text))))
+
+
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters: bool = False) -> DataFrame:
     """Texts without the bytes that a string of ``min_bytes`` bytes in a smaller document covers.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs of
     bytes) and ``kept``, the remaining bytes in a row, for each row with a
     ``doc_id``. A null text counts as empty. Rows that share a ``doc_id`` are
     copies of one document and do not remove each other's text; if their texts
-    differ, they keep all of it.
+    differ, they keep all of it. A cut may split a character; with
+    ``whole_characters`` such a character goes as a whole, so ``kept`` is a text.
     """
     known = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("doc_id").isNotNull())
     spans, blocks = _removed_spans(known, min_bytes)
@@ -296,6 +302,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
                 start + found["count"][a:b] + min_bytes - 1, minlength=len(text) + 1
             )
             gone = np.cumsum(depth[: len(text)]) > 0
+            if whole_characters:
+                gone = _whole_characters(text, gone)
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             rows.append((doc, len(text), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), kept))
         return _table(rows, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
