@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.blocks import dealt, group_starts, packed, unpacked
+from postlens.llm.blocks import block_count, dealt, group_starts, packed, unpacked
 from postlens.llm.byte_hashes import PrefixHashes, joined, mixed
 from postlens.llm.components import connected_components
 from postlens.llm.expressions import read_table
-from postlens.session import work_folder
+from postlens.session import materialise, work_folder
 
 WORDS = 5
 PERCENT = 80
@@ -131,7 +131,12 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield _frame(token=values[counts > 1].view(np.int64), n=counts[counts > 1])
 
     counted = docs.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
+    # How many tokens there are of each frequency, roughly; so only those that count reach the driver.
+    level = F.floor(8 * F.log2("n"))
+    counted = materialise(counted)
+    levels = counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()
+    told = levels.level[levels["count"].cumsum() <= FREQUENT]
+    top = counted.filter(level >= F.lit(int(told.min()) if len(told) else 1 << 30)).toPandas()
     tokens = top.token.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], np.log2(top.n.to_numpy(float)).astype(np.uint64)[order]
@@ -144,7 +149,7 @@ def _required(size: np.ndarray) -> np.ndarray:
 
 def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets to verify, and ties of families, told apart by ``tie``."""
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = block_count(docs)
     frequent, classes = _frequent(docs)
 
     def prefixes(batches):
