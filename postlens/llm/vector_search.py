@@ -6,76 +6,86 @@ estimate of any inner product with a bound on its error. The likeliest
 vectors are compared in full first; after them, only those whose upper bound
 reaches the k-th best score so far.
 
-Queries and vectors are dealt into blocks of fixed size and meet block by
-block; each meeting returns its k best, so results stay small.
+Every vector is encoded once and kept in blocks beside its code. Blocks of
+queries meet them one by one; each meeting returns its k best, so results stay
+small.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.expressions import read_table
+from postlens.llm.vector_blocks import Arrays, first_of_each, in_blocks, meet
+from postlens.session import materialise
 
 NEIGHBOURS = 20
-BLOCK = 8192
+QUERIES_PER_BLOCK, VECTORS_PER_BLOCK = 1024, 1 << 13
+SOME_QUERIES, SOME_PAIRS = 256, 1 << 14
 # Standard deviations of the estimate's error that the bounds allow for.
 CONFIDENCE = 1.9
 
 
+@cache
 def rotation(size: int, seed: int = 5) -> np.ndarray:
     """A random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))
     return (q * np.sign(np.diag(r))).astype(np.float32)
 
 
-def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Packed signs of the rotated vectors, their lengths, and the cosine between each and its signs."""
-    rotated = vectors.astype(np.float32) @ turn
-    lengths = np.linalg.norm(rotated, axis=1)
-    fit = np.abs(rotated).sum(1) / (lengths * np.sqrt(rotated.shape[1]))
-    return np.packbits(rotated > 0, axis=1), lengths, fit
-
-
-def estimate(queries: np.ndarray, codes: tuple, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of queries (rows) with coded vectors, and the bound on each error."""
-    bits, lengths, fit = codes
-    size = turn.shape[0]
-    signs = (np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1) / np.sqrt(np.float32(size))
-    rotated = queries.astype(np.float32) @ turn
-    scale = CONFIDENCE * lengths * np.sqrt(np.maximum(1 - fit**2, 0) / (fit**2 * max(size - 1, 1)))
-    return (rotated @ signs.T) * (lengths / fit), np.linalg.norm(rotated, axis=1)[:, None] * scale
-
-
-def best_in_block(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
-    """The ``k`` nearest vectors of one block for each query, by the exact inner product in double precision."""
-    turn = rotation(vectors.shape[1])
-    codes = encode(vectors, turn)
-    found = []
-    for at in range(0, len(queries), 256):
-        part = queries[at : at + 256]
-        guess, error = estimate(part, codes, turn)
-        guess[query_ids[at : at + 256, None] == ids] = -np.inf
-        bar = np.full((len(part), 1), -np.inf)
-        if len(ids) > 2 * k:
-            # The true k-th best score among the likeliest vectors; the answer cannot be worse.
-            likely = np.argpartition(guess, -2 * k, axis=1)[:, -2 * k :]
-            scores = np.einsum("qd,qnd->qn", part, vectors[likely])
-            scores[np.isneginf(np.take_along_axis(guess, likely, 1))] = -np.inf
-            bar = np.partition(scores, -k, axis=1)[:, [-k]]
-        q, v = np.nonzero((guess + error >= np.where(np.isinf(bar), bar, bar - 1e-9 * np.abs(bar))) & (guess > -np.inf))
-        score = np.empty(len(q))
-        for first in range(0, len(q), 1 << 14):
-            some = slice(first, first + (1 << 14))
-            score[some] = (queries[q[some] + at] * vectors[v[some]]).sum(1)
-        order = np.lexsort((ids[v], -score, q))
-        q, v, score = q[order], v[order], score[order]
-        first = np.searchsorted(q, q)
-        top = np.arange(len(q)) - first < k
-        found.append(pd.DataFrame({"query_id": query_ids[q[top] + at], "vec_id": ids[v[top]], "score": score[top]}))
-    return pd.concat(found)
+def encode(vectors: np.ndarray) -> Arrays:
+    """Packed signs of the rotated vectors, their lengths, and the cosine between each and its signs.
+
+    Vectors are scaled before they are squared, so very long ones count as well.
+    """
+    largest = np.abs(vectors).max(1, keepdims=True)
+    rotated = (vectors / largest).astype(np.float32) @ rotation(vectors.shape[1])
+    length = np.linalg.norm(rotated, axis=1)
+    fit = np.abs(rotated).sum(1) / (length * np.sqrt(rotated.shape[1]))
+    return {"bits": np.packbits(rotated > 0, axis=1), "length": length * largest[:, 0].astype(float), "fit": fit}
+
+
+def estimate(queries: np.ndarray, codes: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of queries of length 1 (rows) with coded vectors, and the bound on each error."""
+    size = queries.shape[1]
+    signs = (np.unpackbits(codes["bits"], axis=1, count=size).astype(np.float32) * 2 - 1) / np.sqrt(np.float32(size))
+    length, fit = codes["length"], codes["fit"]
+    error = CONFIDENCE * length * np.sqrt(np.maximum(1 - fit**2, 0) / (fit**2 * max(size - 1, 1)))
+    return (queries.astype(np.float32) @ rotation(size) @ signs.T) * (length / fit), error
+
+
+def _compare(k: int):
+    def compare(asked: Arrays, held: Arrays) -> Arrays:
+        """The ``k`` nearest vectors of one block for each query, by the exact inner product in double precision."""
+        ids, vectors, found = held["vec_id"], held["values"], []
+        for at in range(0, len(asked["vec_id"]), SOME_QUERIES):
+            queries, query_ids = asked["values"][at : at + SOME_QUERIES], asked["vec_id"][at : at + SOME_QUERIES]
+            largest = np.abs(queries).max(1, keepdims=True)
+            unit = queries / largest
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            guess, error = estimate(unit, held)
+            guess[query_ids[:, None] == ids] = -np.inf
+            bar = np.full((len(unit), 1), -np.inf)
+            if len(ids) > 2 * k:
+                # The true k-th best score among the likeliest vectors; the answer cannot be worse.
+                likely = np.argpartition(guess, -2 * k, axis=1)[:, -2 * k :]
+                scores = np.einsum("qd,qnd->qn", unit, vectors[likely])
+                scores[np.isneginf(np.take_along_axis(guess, likely, 1))] = -np.inf
+                bar = np.partition(scores, -k, axis=1)[:, [-k]]
+            q, v = np.nonzero((guess + error >= np.where(np.isinf(bar), bar, bar - 1e-9 * np.abs(bar))) & (guess > -np.inf))
+            score = np.empty(len(q))
+            for first in range(0, len(q), SOME_PAIRS):
+                some = slice(first, first + SOME_PAIRS)
+                score[some] = (queries[q[some]] * vectors[v[some]]).sum(1)
+            best = first_of_each(q, score, ids[v], k)
+            found.append({"query_id": query_ids[q[best]], "vec_id": ids[v[best]], "score": score[best]})
+        return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+
+    return compare
 
 
 def usable(vector: Column) -> Column:
@@ -84,14 +94,6 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def _dealt(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-
-
-def _every(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-
-
 def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -101,25 +103,16 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataF
     vectors of the same length as the query's are compared. Rows that repeat
     an id count once.
     """
-    size = F.size("embedding").alias("size")
-    clean = [
-        x.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-        .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"), size)
-        .dropDuplicates(["vec_id"])
+    held, asked = (
+        materialise(
+            x.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+            .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("values"), F.size("embedding").alias("size"))
+            .dropDuplicates(["vec_id"])
+        )
         for x in (vectors, queries)
-    ]
-    blocks = [max(1, -(-x.count() // BLOCK)) for x in (vectors, queries)]
-    data = clean[0].withColumn("v", _dealt(blocks[0])).withColumn("q", _every(blocks[1]))
-    asked = clean[1].withColumn("q", _dealt(blocks[1])).withColumn("v", _every(blocks[0]))
-
-    def meet(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or vectors.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        stacked = [np.stack(x.embedding.to_numpy()) for x in (queries, vectors)]
-        return best_in_block(queries.vec_id.to_numpy(), stacked[0], vectors.vec_id.to_numpy(), stacked[1], k)
-
-    keys = ["q", "v", "size"]
-    found = asked.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(meet, "query_id long, vec_id long, score double")
+    )
+    coded = in_blocks(held, VECTORS_PER_BLOCK, lambda x: x | encode(x["values"]))
+    found = meet(in_blocks(asked, QUERIES_PER_BLOCK, lambda x: x), coded, _compare(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
