@@ -23,15 +23,22 @@ from pyspark.sql import functions as F
 from postlens.llm.expressions import read_table
 
 UNKNOWN = "unknown"
-# Usual wordings of notices, by licence family.
+# Usual wordings of notices and the telling paragraphs of licence texts, by licence family.
 TEMPLATES = {
+    "agpl": [
+        "licensed under the agpl version 3",
+        "released under the gnu affero general public license",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    ],
     "apache-2.0": [
         "licensed under the apache license version 2.0",
-        "licensed under the apache license version 2.0 you may not use this file except in compliance with the license",
+        "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the license",
         "this project is released under the apache 2.0 license",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind",
     ],
     "bsd": [
         "redistribution and use in source and binary forms with or without modification are permitted",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
         "use of this source code is governed by a bsd style license",
         "distributed under the bsd 3 clause license",
     ],
@@ -40,12 +47,22 @@ TEMPLATES = {
         "licensed under cc by sa 4.0",
         "text available under cc by sa 4.0",
         "this work is licensed under a creative commons attribution 4.0 international license",
+        "text is available under the creative commons attribution sharealike license",
     ],
     "cc-by-nc": [
         "licensed under cc by nc 4.0",
         "licensed under cc by nc sa 4.0",
         "this work is licensed under a creative commons attribution noncommercial 4.0 international license",
     ],
+    "cc0": [
+        "released under cc0 1.0",
+        "this work is dedicated to the public domain under cc0 1.0 universal",
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+    ],
+    "eupl": [
+        "licensed under the eupl version 1.2",
+        "licensed under the european union public licence",
+    ],
     "gpl": [
         "this work is licensed under the gnu general public license version 3",
         "this program is free software you can redistribute it and modify it under the terms of the gnu general public license",
@@ -53,10 +70,24 @@ TEMPLATES = {
         "distributed under gpl version 3",
         "licensed under the gpl version 3",
     ],
+    "isc": [
+        "licensed under the isc license",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "lgpl": [
+        "licensed under the lgpl version 3",
+        "released under the gnu lesser general public license",
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    ],
     "mit": [
         "released under the mit license",
         "licensed under the mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software under the mit license",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
+    ],
+    "mpl-2.0": [
+        "licensed under the mpl 2.0",
+        "released under the mozilla public license",
+        "this source code form is subject to the terms of the mozilla public license version 2.0",
     ],
     UNKNOWN: [
         "you need a valid driving license to rent a car",
@@ -69,11 +100,22 @@ TEMPLATES = {
         "the license agreement between the two companies ended",
         "the warranty covers free repair of the device",
         "a fishing license is required at this lake",
+        "you may not copy modify or distribute this software without written permission of the company",
+        "the foundation published free books for the general public",
+        "er kommt mit dem auto und mit seiner lizenz",
+        "the album was released under a new label in the european union",
+        "the source of the river is in the mountains of the north",
+        "permission to build the house was granted by the city for a fee",
+        "the apache lived in the south west of the country",
+        "people of the creative industries met in a common hall",
+        "the university of california at berkeley is a public university",
+        "the first version of the program was written by two students",
     ],
 }
 # A line with one of these words is reported even if no family is confirmed.
 NOTICE_WORDS = r"(?i)licen[cs]|redistribut|copyright|creative commons|\bgpl|hereby granted"
-MIN_SHARED_WORDS = 0.6
+# A notice shares these parts of a template's words and of its pairs of neighbouring words.
+MIN_SHARED_WORDS, MIN_SHARED_PAIRS = 0.6, 0.4
 # Runs of lines to score from each line on. A run grows only while its first half is shorter than NOTICE_CHARS,
 # which is about twice the longest template.
 RUN_LINES = [1, 2, 4, 8, 16, 32, 64]
@@ -88,8 +130,25 @@ def _bare(column: str) -> Column:
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
 
 
+def _set(terms: list[str]) -> Column:
+    return F.array(*[F.lit(w) for w in sorted(set(terms))])
+
+
 def _word_set(text: str) -> Column:
-    return F.array(*[F.lit(w) for w in sorted(set(text.split()))])
+    return _set(text.split())
+
+
+def _pair_set(text: str) -> Column:
+    words = text.split()
+    return _set([f"{a} {b}" for a, b in zip(words, words[1:], strict=False)])
+
+
+def _overlap(template: str) -> Column:
+    """The part of a template's words that a paragraph shares; 0 if they stand apart from each other there."""
+    part = F.size(F.array_intersect("words", _word_set(template))) / len(set(template.split()))
+    pairs = _pair_set(template)
+    together = F.size(F.array_intersect("pairs", pairs)) >= MIN_SHARED_PAIRS * F.size(pairs)
+    return F.when(together, part).otherwise(0.0)
 
 
 def _may_hold_notice(text: str, bare: Column) -> Column:
@@ -185,12 +244,12 @@ def find_licenses(docs: DataFrame, model: PipelineModel, threshold: float) -> Da
     found = runs.withColumn("text", _bare("notice")).filter(_may_hold_notice("notice", F.col("text")))
     names = F.array(*[F.lit(x) for x in TEMPLATES])
     scored = model.transform(found).select(
-        "row", "doc_id", "line", "notice", F.size(F.split("notice", "\n")).alias("size"), F.array_distinct("words").alias("words"),
+        "row", "doc_id", "line", "notice", F.size(F.split("notice", "\n")).alias("size"), F.array_distinct("words").alias("words"), F.array_distinct("pairs").alias("pairs"),
         F.get(names, F.col("prediction").cast("int")).alias("best"), F.array_max(vector_to_array("probability")).alias("probability"),
     )
     shared = F.lit(0.0)
     for name, texts in TEMPLATES.items():
-        overlaps = [F.size(F.array_intersect("words", s)) / F.size(s) for s in map(_word_set, texts)]
+        overlaps = [_overlap(text) for text in texts]
         shared = F.when(F.col("best") == name, F.greatest(*overlaps)).otherwise(shared)
     confirmed = (F.col("best") != UNKNOWN) & (F.col("probability") > threshold) & (F.col("shared_words") >= MIN_SHARED_WORDS)
     judged = scored.withColumn("shared_words", shared).withColumn("family", F.when(confirmed, F.col("best")).otherwise(UNKNOWN))
