@@ -26,10 +26,15 @@ FILTERS = 16
 TEXTS_PER_LANGUAGE = 1000
 EPOCHS = 12
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Also finds fractions and raised digits, which are no letters.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 BLOCK = 1 << 12
 
 
+def has_letter(text: str) -> bool:
+    return any(x.group().isalpha() for x in LETTER_LIKE.finditer(text))
+
+
 def _folded(text: np.ndarray) -> np.ndarray:
     """Bytes with A to Z, and the accented capitals of Western European languages, in lower case."""
     low = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint8)
@@ -164,7 +169,7 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                 np.add.at(totals, owner[part], network.log_probabilities(windows[part], compiled))
             means = _softmax(totals / np.maximum(np.bincount(owner, minlength=count), 1)[:, None])
             best = means.argmax(1)
-            known = np.array([x is not None and LETTER.search(x) is not None for x in batch.column("text").to_pylist()], bool)
+            known = np.array([x is not None and has_letter(x) for x in batch.column("text").to_pylist()], bool)
             names = np.where(known, np.array(network.languages)[best], UNKNOWN)
             scores = np.where(known, means[np.arange(count), best], 0.0)
             yield pa.record_batch(

@@ -77,7 +77,7 @@ def deduplicate_lines(
     return joined.select("row", "drops", lines.alias("lines")).select(
         "row",
         F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("drops"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("drops").isNull(), 0).otherwise(F.size("drops")).cast("long").alias("n_dropped"),
         F.when(F.col("drops").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(F.array_join(left, "\n")).alias("kept"),
     )
 

@@ -67,7 +67,11 @@ def _stop_words(w: Column, text: Column) -> Column:
         others = F.length(F.regexp_replace(text, rf"[\P{{L}}{COVERED_LETTERS}]+", ""))
         return F.when((n >= 2) | (100 * others <= MAX_OTHER_PERCENT * letters), n)
 
-    return _bind(F.size(F.array_intersect(w, F.array(*map(F.lit, STOP_WORDS)))), count)
+    known = F.array(*map(F.lit, STOP_WORDS))
+    # Few texts need the second look, at words in lower case.
+    as_written = F.size(F.array_intersect(w, known))
+    found = _bind(as_written, lambda n: F.when(n >= 2, n).otherwise(F.size(F.array_intersect(F.transform(w, F.lower), known))))
+    return _bind(found, count)
 
 
 def _bind(value: Column, use) -> Column:
