@@ -47,12 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that a document with a smaller id also holds; a character cut in half goes as a whole."""
-    kept = remove_repeated_passages(docs).select("doc_id", F.col("kept").cast("string").alias("__kept"))
-    whole = F.when(F.is_valid_utf8("__kept"), F.col("__kept")).otherwise(
-        F.replace(F.make_valid_utf8("__kept"), F.lit("�"), F.lit(""))
-    )
+    kept = remove_repeated_passages(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("__kept"))
     joined = docs.filter("doc_id IS NOT NULL").drop("text").join(kept.dropDuplicates(["doc_id"]), "doc_id")
-    return _with_text(joined, docs.columns, whole).union(docs.filter("doc_id IS NULL"))
+    return _with_text(joined, docs.columns, F.col("__kept")).union(docs.filter("doc_id IS NULL"))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
