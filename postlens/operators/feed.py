@@ -4,9 +4,9 @@
 expanded to the four filter classes it belongs to (its cluster and source,
 either one alone, or no filter).  Best and worst requests use one centile
 ranking per class, since a centile threshold only cuts a prefix or suffix
-of that order; newest and oldest requests rank the posts of each requested
-(class, threshold) combination.  Requests then pick their page with an
-equi-join on rank blocks.
+of that order.  Newest and oldest requests use one time ranking per class, cut
+into blocks; only the blocks that hold a requested page are ranked for its
+threshold.  Requests then pick their page with an equi-join.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from postlens.session import prepare
 from postlens.sources.tables import read_table
 
 PAGE_SIZE = 15
+# Posts in a block of a class's time order: few enough for one task to rank, many enough to keep the blocks few.
+BLOCK_POSTS = 4096
 
 # Sort parameter values of the feed; anything else (or none) means newest first.
 SORT_NEWEST = "-meme_datetime"
@@ -113,23 +115,23 @@ def _num_pages(matches: Column, page_size: int) -> Column:
     return F.greatest(F.lit(1), F.ceil(F.coalesce(matches, F.lit(0)) / page_size)).cast("int")
 
 
-def _threshold_counts(variants: DataFrame, reqs: DataFrame) -> DataFrame:
-    """(class_key, thr, matches = class posts with centile >= thr, below = class posts under thr).
+def _threshold_counts(posts: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, thr, matches = the group's posts with centile >= thr, below = its posts under thr).
 
-    An as-of lookup over distinct (class, centile) values: threshold rows
+    An as-of lookup over distinct (group, centile) values: threshold rows
     enter with weight 0 after the posts of an equal centile, and a running
     sum from the top centile down counts the posts at or above each one.
     """
-    values = variants.groupBy("class_key", F.col("upvotes_centile").alias("v")).agg(F.count(F.lit(1)).alias("n")) \
+    values = posts.groupBy(*keys, F.col("upvotes_centile").alias("v")).agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("kind", F.lit(0))
-    wanted = reqs.select("class_key", F.col("thr").alias("v")).distinct() \
+    asked = wanted.select(*keys, F.col("thr").alias("v")).distinct() \
         .withColumn("n", F.lit(0).cast("bigint")).withColumn("kind", F.lit(1))
-    w = Window.partitionBy("class_key").orderBy(F.col("v").desc(), F.col("kind").asc()) \
+    w = Window.partitionBy(*keys).orderBy(F.col("v").desc(), F.col("kind").asc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    summed = values.unionByName(wanted).select(
-        "class_key", "v", "kind", F.sum("n").over(w).alias("ge"), F.sum("n").over(Window.partitionBy("class_key")).alias("total"))
+    summed = values.unionByName(asked).select(
+        *keys, "v", "kind", F.sum("n").over(w).alias("ge"), F.sum("n").over(Window.partitionBy(*keys)).alias("total"))
     return summed.filter(F.col("kind") == 1).select(
-        "class_key", F.col("v").alias("thr"), F.col("ge").alias("matches"), (F.col("total") - F.col("ge")).alias("below"))
+        *keys, F.col("v").alias("thr"), F.col("ge").alias("matches"), (F.col("total") - F.col("ge")).alias("below"))
 
 
 def _centile_pages(reqs: DataFrame, variants: DataFrame, counts: DataFrame, page_size: int) -> DataFrame:
@@ -181,37 +183,65 @@ def _centile_pages(reqs: DataFrame, variants: DataFrame, counts: DataFrame, page
                         (F.col("_r") - F.col("_lo") + 1).cast("int").alias("position"), "meme_id")
 
 
-def _time_pages(reqs: DataFrame, variants: DataFrame, counts: DataFrame, page_size: int) -> DataFrame:
-    """Pages of newest and oldest requests: posts are ranked per (class, threshold) combination."""
-    wanted = reqs.filter(F.col("sort_key").isin("newest", "oldest"))
-    combos = wanted.select("class_key", "thr", "sort_key").distinct() \
-        .withColumn("combo", F.xxhash64("class_key", "thr", "sort_key"))
-    matched = variants.join(combos, "class_key").filter(F.col("upvotes_centile") >= F.col("thr"))
-    order_value = F.when(F.col("sort_key") == "oldest", F.unix_micros("meme_datetime")) \
-        .otherwise(-F.unix_micros("meme_datetime"))
-    ranked = ordered_rank(matched.withColumn("_v", order_value), ["combo"], ["_v", "meme_id"], "_r")
-    chosen = wanted.join(counts, ["class_key", "thr"], "left").join(combos, ["class_key", "thr", "sort_key"]) \
-        .withColumn("num_pages", _num_pages(F.col("matches"), page_size))
-    chosen = chosen.withColumn("page", _page_choice(F.col("num_pages"))).select(
-        "request_id", "combo", "num_pages", "page")
-    blocks = ranked.select("combo", "meme_id", "_r", F.ceil(F.col("_r") / page_size).cast("int").alias("page"))
-    return chosen.join(blocks, ["combo", "page"]).select(
-        "request_id", "page", "num_pages", (F.col("_r") - (F.col("page") - 1) * page_size).cast("int").alias("position"),
-        "meme_id")
-
+def _time_pages(reqs: DataFrame, variants: DataFrame, counts: DataFrame, page_size: int, block_posts: int) -> DataFrame:
+    """Pages of newest and oldest requests from one time ranking per class and direction.
 
-def pages_of(requests: DataFrame, view: DataFrame, sources: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    The ranking is cut into blocks of ``block_posts``.  Counting each block's
+    posts at or above the requested thresholds tells which blocks hold a
+    page, and only those are ranked again for that threshold.
+    """
+    order = ["class_key", "sort_key"]
+    combo = [*order, "thr"]
+    wanted = reqs.filter(F.col("sort_key").isin("newest", "oldest"))
+    combos = wanted.select(*combo).distinct()
+    micros = F.unix_micros("meme_datetime")
+    members = variants.select("class_key", "meme_id", "meme_datetime", "upvotes_centile").join(combos.select(*order).distinct(), "class_key") \
+        .withColumn("_v", F.when(F.col("sort_key") == "oldest", micros).otherwise(-micros)).drop("meme_datetime")
+    ranked = ordered_rank(members, order, ["_v", "meme_id"], "_r") \
+        .withColumn("block", F.floor((F.col("_r") - 1) / block_posts))
+    asked = ranked.select(*order, "block").distinct().join(combos, order)
+    earlier = Window.partitionBy(*combo).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _threshold_counts(ranked, asked, [*order, "block"]).filter(F.col("matches") > 0) \
+        .withColumn("before", F.coalesce(F.sum("matches").over(earlier), F.lit(0)))
+
+    chosen = wanted.join(counts, ["class_key", "thr"], "left").withColumn("num_pages", _num_pages(F.col("matches"), page_size))
+    chosen = chosen.withColumn("page", _page_choice(F.col("num_pages"))).select("request_id", *combo, "num_pages", "page")
+    # Pages and blocks meet on stretches of ``block_posts`` positions; a page or block lies in one or two of them.
+    first, last = (F.col("page") - 1) * page_size, F.col("page") * page_size - 1
+    pages = chosen.select(*combo, "page").distinct().select(*combo, first.alias("first"), last.alias("last"))
+    pages = pages.withColumn("stretch", _stretches("first", "last", block_posts))
+    held = blocks.withColumn("until", F.col("before") + F.col("matches") - 1) \
+        .withColumn("stretch", _stretches("before", "until", block_posts))
+    needed = held.join(pages, [*combo, "stretch"]) \
+        .filter((F.col("before") <= F.col("last")) & (F.col("until") >= F.col("first"))) \
+        .select(*combo, "block", "before").distinct()
+
+    within = Window.partitionBy(*combo, "block").orderBy("_r")
+    shown = ranked.join(needed, [*order, "block"]).filter(F.col("upvotes_centile") >= F.col("thr")) \
+        .withColumn("_at", F.col("before") + F.row_number().over(within) - 1) \
+        .select(*combo, "meme_id", "_at", F.floor(F.col("_at") / page_size + 1).cast("int").alias("page"))
+    return chosen.join(shown, [*combo, "page"]).select(
+        "request_id", "page", "num_pages", (F.col("_at") % page_size + 1).cast("int").alias("position"), "meme_id")
+
+
+def _stretches(first: str, last: str, length: int) -> Column:
+    """One row per stretch of ``length`` positions that the range from ``first`` to ``last`` touches."""
+    return F.explode(F.sequence(F.floor(F.col(first) / length), F.floor(F.col(last) / length)))
+
+
+def pages_of(requests: DataFrame, view: DataFrame, sources: DataFrame, page_size: int = PAGE_SIZE,
+             block_posts: int = BLOCK_POSTS) -> DataFrame:
     """The page of posts each index request shows.
 
-    Best and worst sorts rank each filter class once; only time sorts rank
-    per (class, threshold) combination.  Every step is a join, an
-    aggregation or a scalable rank; no request or class is handled in one task.
+    Each filter class is ranked once by centile and once per time direction,
+    whatever the number of thresholds.  Every step is a join, an aggregation
+    or a scalable rank; no request or class is handled in one task.
     """
     reqs = normalise_requests(requests, view, sources).withColumn("class_key", _class_key("cat_key", "src_key"))
     variants = _class_variants(view)
-    counts = _threshold_counts(variants.join(reqs.select("class_key").distinct(), "class_key", "left_semi"), reqs)
+    counts = _threshold_counts(variants.join(reqs.select("class_key").distinct(), "class_key", "left_semi"), reqs, ["class_key"])
     return _centile_pages(reqs, variants, counts, page_size).unionByName(
-        _time_pages(reqs, variants, counts, page_size))
+        _time_pages(reqs, variants, counts, page_size, block_posts))
 
 
 def feed_pages(spark: SparkSession, folder: str) -> DataFrame:

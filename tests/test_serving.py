@@ -82,6 +82,13 @@ def test_page_rules(spark):
     assert len(last) == 1 and last[0]["meme_id"] == "m00"
 
 
+def test_pages_across_blocks_match_sql(spark, sf001):
+    # Blocks of 20 posts, so that pages begin, end and cross them at every threshold.
+    store = serving.ServingStore.read(spark, sf001)
+    requests = spark.read.parquet(f"{sf001}/web_requests.parquet")
+    assert_same_rows(feed.pages_of(requests, store.view(), store.sources, block_posts=20), feed.FEED_PAGES_SQL, sf001)
+
+
 def test_unscored_posts_never_show(spark):
     view = spark.createDataFrame(
         [("a", "u", "p", "reddit", dt.datetime(2020, 1, 1), None, None, None)],
