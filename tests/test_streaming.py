@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from postlens.operators.posts import load_batches
 from postlens.sources.landing import dedup_posts
@@ -24,6 +25,18 @@ def test_stream_matches_batch_twin(spark, sf0001, job, sql):
     assert_same_rows(job(spark, sf0001), sql, sf0001)
 
 
+STARTS = [(S.stream_land_batches, 2), (S.stream_hourly_volume, 1), (S.stream_dedup, 1), (S.stream_score, 1)]
+
+
+@pytest.mark.parametrize("job,queries", STARTS, ids=[c[0].__name__ for c in STARTS])
+def test_stream_keeps_running_between_arrivals(spark, sf0001, monkeypatch, job, queries):
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self, *args, **kw: started.append(start(self, *args, **kw)) or started[-1])
+    job(spark, sf0001)
+    assert len(started) == queries
+    assert not any(query.isActive for query in started)
+
+
 def test_restart_neither_loses_nor_repeats(spark, sf0001):
     root = tempfile.mkdtemp(prefix="postlens-restart-", dir="/tmp")
     landing, work = os.path.join(root, "landing"), os.path.join(root, "work")
