@@ -167,18 +167,16 @@ def _may_hold_notice(text: str, bare: Column) -> Column:
 
 def examples(spark: SparkSession) -> DataFrame:
     """Training rows: every template whole, without its first or last words, and between other words."""
-    rows = [
-        spark.range(8).select(
-            F.col("id").alias("form"), F.lit(float(label)).alias("label"), F.lit(name).alias("family"), F.lit(text).alias("template")
-        )
-        for label, (name, texts) in enumerate(TEMPLATES.items())
-        for text in texts
-    ]
+    templates = [(float(label), name, text) for label, (name, texts) in enumerate(TEMPLATES.items()) for text in texts]
+    # One local table: a union of a table per template makes plans that fill the driver's memory.
+    rows = spark.createDataFrame(templates, "label double, family string, template string").coalesce(1).select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(7).cast("long"))).alias("form"), "label", "family", "template"
+    )
     w = F.split("template", " ")
     cut = (F.col("form") % 4).cast("int")
     length = F.greatest(F.size(w) - cut, F.lit(3))
     text = F.array_join(F.when(F.col("form") < 4, F.slice(w, 1, length)).otherwise(F.slice(w, F.size(w) - length + 1, length)), " ")
-    return reduce(DataFrame.union, rows).withColumn("text", text).coalesce(1)
+    return rows.withColumn("text", text)
 
 
 def train(spark: SparkSession) -> tuple[PipelineModel, float]:

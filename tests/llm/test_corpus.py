@@ -253,3 +253,9 @@ def test_added_tokens_in_a_text_match_the_library(spark):
     pieces = token_packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pieces}
     assert found == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
+
+
+def test_licence_examples_are_one_small_table(spark):
+    rows = license_scan.examples(spark)
+    assert rows.count() == 8 * sum(map(len, license_scan.TEMPLATES.values()))
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
