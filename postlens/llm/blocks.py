@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # Bytes of text per block, about.
 TEXT_PER_BLOCK = 1 << 24
-# Fields that neighbouring records share; they travel as differences.
-OWNERS = ("doc", "set")
+# Fields that neighbouring records share or nearly share; they travel as differences.
+OWNERS = ("doc", "set", "print")
 
 
 def block_count(docs: DataFrame) -> int:

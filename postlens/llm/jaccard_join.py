@@ -34,12 +34,13 @@ PERCENT = 80
 # Seeds of the global token orders.
 ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344)
 # At most so many frequent tokens are told to every task; others count as rare, which only costs time.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 22
 # Tokens in the prefixes of more sets than this tie them into a family.
 SMALL_GROUP = 24
 FAMILY_BLOCK = 512
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+PRINT = np.dtype([("print", "<i8")])
 POSTING = np.dtype([("token", "<u8"), ("set", "<i8"), ("size", "<u4"), ("order", "u1")])
 
 
@@ -119,18 +120,32 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, set long, size long")
 
 
-def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent tokens in ascending order, and the rank class of each; a table of bounded size."""
+def _prints(tokens: np.ndarray, blocks: int) -> np.ndarray:
+    """Short names of tokens, the number of their block in the upper half."""
+    return (tokens % np.uint64(blocks)) << np.uint64(32) | tokens >> np.uint64(32)
+
+
+def _frequent(docs: DataFrame, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Prints of the most frequent tokens in ascending order, and the rank class of each; a table of bounded size.
+
+    Every token is counted over the whole corpus: the larger that is, the more
+    tokens are frequent in it and still rare in each batch.
+    """
 
     def run(batches):
-        for batch in batches:
-            tokens = np.concatenate([shingles(*joined(x.column("text")))[0] for x in _batches([batch], 1000)])
-            tokens.sort()
-            starts = group_starts(tokens) if len(tokens) else np.zeros(0, np.int64)
-            values, counts = tokens[starts], np.diff(np.append(starts, len(tokens)))
-            yield _frame(token=values[counts > 1].view(np.int64), n=counts[counts > 1])
-
-    counted = docs.mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+        for batch in _batches(batches, 4000):
+            prints = np.sort(_prints(shingles(*joined(batch.column("text")))[0], blocks))
+            found = np.empty(len(prints), PRINT)
+            found["print"] = prints & np.uint64(0xFFFFFFFF)
+            rows = [(k, packed(x)) for k, x in dealt(found, (prints >> np.uint64(32)).astype(np.int64))]
+            yield _frame(block=np.array([k for k, _ in rows], np.int64), records=pa.array([x for _, x in rows], pa.binary()))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        values, counts = np.unique(unpacked(list(group.records), PRINT)["print"], return_counts=True)
+        often = counts > SMALL_GROUP
+        return pd.DataFrame({"token": values[often].astype(np.int64) + (int(group.block.iloc[0]) << 32), "n": counts[often]})
+
+    counted = docs.mapInArrow(run, "block long, records binary").groupBy("block").applyInPandas(count, "token long, n long")
     # How many tokens there are of each frequency, roughly; so only those that count reach the driver.
     level = F.floor(8 * F.log2("n"))
     counted = materialise(counted)
@@ -139,7 +154,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     top = counted.filter(level >= F.lit(int(told.min()) if len(told) else 1 << 30)).toPandas()
     tokens = top.token.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
-    return tokens[order], np.log2(top.n.to_numpy(float)).astype(np.uint64)[order]
+    return tokens[order], np.log2(top.n.to_numpy(float)).astype(np.uint8)[order]
 
 
 def _required(size: np.ndarray) -> np.ndarray:
@@ -150,7 +165,7 @@ def _required(size: np.ndarray) -> np.ndarray:
 def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets to verify, and ties of families, told apart by ``tie``."""
     blocks = block_count(docs)
-    frequent, classes = _frequent(docs)
+    frequent, classes = _frequent(docs, blocks)
 
     def prefixes(batches):
         for batch in _batches(batches, 2000):
@@ -162,8 +177,9 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
             tokens, owner = tokens[new[owner]], owner[new[owner]]
             heavy = np.zeros(len(tokens), np.uint64)
             if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                heavy = np.where(frequent[at] == tokens, classes[at] + np.uint64(1), np.uint64(0))
+                prints = _prints(tokens, blocks)
+                at = np.minimum(np.searchsorted(frequent, prints), len(frequent) - 1)
+                heavy = np.where(frequent[at] == prints, classes[at].astype(np.uint64) + np.uint64(1), np.uint64(0))
             found = []
             for number, seed in enumerate(ORDERS):
                 rank = (mixed(tokens ^ np.uint64(seed)) >> np.uint64(6)) | (heavy << np.uint64(58))

@@ -95,6 +95,13 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found[3][1] == 1
 
 
+def test_a_common_passage_does_not_tie_different_texts_together(spark):
+    # Each text stands alone in its batch, so no batch shows that the passage is common.
+    rows = [(i, f"{prose(100 + i, 100)} {prose(2, 25)}") for i in range(120)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 120), "doc_id long, text string")
+    assert jaccard_join._candidates(docs, 80).count() == 0
+
+
 def test_lines_stay_in_the_first_document(spark):
     rows = [(2, "Shared line here\nown\nown"), (1, " shared LINE here \nx"), (3, None), (4, ""), (None, "shared line here")]
     found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
