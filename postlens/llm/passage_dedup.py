@@ -7,8 +7,9 @@ one record per byte:
    short strings inside it. Equal windows get equal hashes, and neighbouring
    windows mostly share theirs, so a document becomes a few runs of windows.
 2. Runs meet by that hash. A run whose whole text also occurs in a smaller
-   document is removed at once. Where texts only overlap in part, the run's
-   text is fetched and its windows become suffixes to sort.
+   document is removed at once. Many others share no more than the short string,
+   which short hashes of the text on both sides of it tell. Where texts overlap
+   in part, the run's text is fetched and its windows become suffixes to sort.
 3. The suffix sort is a merge sort that compares suffixes by their longest
    common extension, found by binary search over prefix hashes. Neighbours
    that agree over ``MIN_BYTES`` bytes are checked byte by byte.
@@ -40,7 +41,8 @@ STRIDE = 1 << 20
 # Windows after which a run in a text that repeats itself is cut.
 LONG_RUN = 64
 
-RUN = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
+# ``before`` and ``after`` tell apart what stands beside the shared short string; 0 where no window reaches so far.
+RUN = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("count", "<u4"), ("before", "<u2"), ("after", "<u2")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("count", "<u4")])
 REQUEST = np.dtype([("doc", "<i8"), ("start", "<u4"), ("count", "<u4"), ("key", "<u8")])
 
@@ -66,6 +68,28 @@ def _cuts(grams: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> list[int]:
     return [x for x in cuts if x < len(keys)]
 
 
+def _surroundings(grams: np.ndarray, hashes: PrefixHashes, keys: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Short hashes of the text before and after the short string that a run's windows share.
+
+    A window reaches over half of its spare bytes to one side of that string at
+    least. So equal windows, whose first such string stands at the same offset,
+    belong to runs with an equal hash on one side. Runs whose windows have their
+    first such string at different places get 0 for both.
+    """
+    spare = width - GRAM
+    half = spare // 2
+    at, open_ = start.copy(), np.arange(len(start))
+    while (open_ := open_[grams[at[open_]] != keys[open_]]).size:
+        at[open_] += 1
+    single = end - 1 <= at
+    sides = []
+    for reached, low, high in ((at - start >= half, at - half, at), (at - end + 1 <= spare - half, at + GRAM, at + GRAM + half)):
+        side, chosen = np.zeros(len(start), np.uint16), np.flatnonzero(single & reached)
+        side[chosen] = mixed(hashes.of(low[chosen], high[chosen])) % np.uint64(65535) + np.uint64(1)
+        sides.append(side)
+    return sides[0], sides[1]
+
+
 def _runs(text: np.ndarray, bounds: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
     """Runs of neighbouring windows that share their smallest hash, for all texts of a batch."""
     found = [np.empty(0, RUN)]
@@ -83,7 +107,9 @@ def _runs(text: np.ndarray, bounds: np.ndarray, docs: np.ndarray, width: int) ->
         end = np.minimum(end, bounds[doc + 1] - first - width + 1)
         start, end, doc = (x[end > start] for x in (start, end, doc))
         runs = np.empty(len(start), RUN)
-        runs["key"], runs["text"] = keys[start], PrefixHashes(part).of(start, end + width - 1)
+        hashes = PrefixHashes(part)
+        runs["key"], runs["text"] = keys[start], hashes.of(start, end + width - 1)
+        runs["before"], runs["after"] = _surroundings(grams, hashes, keys[start], start, end, width)
         runs["doc"], runs["start"], runs["count"] = docs[doc], start + first - bounds[doc], end - start
         found.append(runs)
     return np.concatenate(found)
@@ -99,6 +125,28 @@ def _split_known(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[first | (runs["doc"] == smallest)], runs[runs["doc"] > smallest]
 
 
+def _in_several_documents(docs: np.ndarray, *groups: np.ndarray) -> np.ndarray:
+    """For each record whether those that agree with it in all ``groups`` belong to several documents."""
+    several = np.zeros(len(docs), bool)
+    if len(docs):
+        order = np.lexsort(groups)
+        starts = group_starts(*(x[order] for x in groups))
+        differ = np.minimum.reduceat(docs[order], starts) != np.maximum.reduceat(docs[order], starts)
+        several[order] = np.repeat(differ, np.diff(np.append(starts, len(docs))))
+    return several
+
+
+def _may_share_windows(runs: np.ndarray) -> np.ndarray:
+    """Whether each run may hold a window that another document also holds, judged by the text beside the short string."""
+    key, docs, before, after = (runs[x] for x in ("key", "doc", "before", "after"))
+    unknown = np.isin(key, key[(before == 0) & (after == 0)])
+    return (
+        (before > 0) & _in_several_documents(docs, before, key)
+        | (after > 0) & _in_several_documents(docs, after, key)
+        | unknown & _in_several_documents(docs, key)
+    )
+
+
 def _common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     """Bytes, up to ``width``, over which the suffixes at ``a`` and ``b`` agree."""
     common = np.zeros(len(a), np.int64)
@@ -204,14 +252,8 @@ def _removed_spans(docs: DataFrame, width: int) -> tuple[DataFrame, int]:
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         runs, copies = _split_known(unpacked(list(group.records[group.kind == 0]), RUN))
         copies = np.concatenate((copies, unpacked(list(group.records[group.kind == 1]), RUN)))
-        starts = group_starts(runs["key"]) if len(runs) else np.zeros(0, np.int64)
-        sizes = np.diff(np.append(starts, len(runs)))
-        texts = np.zeros(len(runs), bool)
-        if len(runs):
-            several = np.minimum.reduceat(runs["doc"], starts) != np.maximum.reduceat(runs["doc"], starts)
-            texts = np.repeat(several, sizes)
         rows = []
-        for records, kind, dtype in ((copies, "span", SPAN), (runs[texts], "request", REQUEST)):
+        for records, kind, dtype in ((copies, "span", SPAN), (runs[_may_share_windows(runs)], "request", REQUEST)):
             out = np.empty(len(records), dtype)
             for name in dtype.names:
                 out[name] = records[name]

@@ -60,6 +60,17 @@ def test_repeated_passages_match_brute_force(docs, texts):
     assert found[2] == b""
 
 
+@pytest.mark.parametrize(("common", "compared"), [(30, False), (60, True)])
+def test_texts_are_compared_only_where_a_long_string_may_be_shared(common, compared):
+    rng = np.random.default_rng(5)
+    shared = rng.integers(33, 127, common, np.uint8)
+    parts = [np.concatenate((rng.integers(33, 127, 90, np.uint8), shared, rng.integers(33, 127, 90, np.uint8))) for _ in range(2)]
+    bounds = np.array([0, len(parts[0]), 2 * len(parts[0])])
+    runs = passage_dedup._runs(np.concatenate(parts), bounds, np.arange(2), 50)
+    assert np.isin(runs["key"][runs["doc"] == 0], runs["key"][runs["doc"] == 1]).any()
+    assert passage_dedup._may_share_windows(runs).any() == compared
+
+
 def test_copies_of_a_text_that_repeats_itself_fall_into_equal_runs():
     line = b"round and round it goes; "
     copies = [bytes([65 + i]) * (7 * i) + line * 400 for i in range(1, 21)]
