@@ -34,6 +34,13 @@ def features(spark, sf001):
     return topics.topic_features(spark, sf001)
 
 
+def test_fits_read_stored_texts_in_parts_that_follow_their_number(features):
+    for df in (features.standardised, features.training_std):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan
+    assert [topics.fit_partitions(rows) for rows in (0, 2_000_000, 30_000_000)] == [8, 8, 120]
+
+
 def test_predictions_and_centres(spark, sf001, features):
     preds = topics.assign_clusters(spark, sf001)
     posts = topics.load_posts(spark, sf001)
