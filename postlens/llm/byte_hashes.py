@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+# Powers of each base that a process keeps: 2 MB.
+KNOWN_POWERS = 1 << 18
 
 
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,6 +39,16 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+@lru_cache(maxsize=2)
+def _first_powers(base: np.uint64) -> np.ndarray:
+    return powers(base, KNOWN_POWERS)
+
+
+def _known_powers(base: np.uint64, count: int) -> np.ndarray:
+    """As ``powers``, kept for the next short text."""
+    return _first_powers(base)[:count] if count <= KNOWN_POWERS else powers(base, count)
+
+
 def rolling(text: np.ndarray, width: int) -> np.ndarray:
     """Hash of every substring of ``width`` bytes, built from substrings of doubling length."""
     part, size, out, done = text.astype(np.uint64) + np.uint64(1), 1, None, 0
@@ -63,9 +77,12 @@ class PrefixHashes:
     """Hashes of any substring of one text in constant time."""
 
     def __init__(self, text: np.ndarray):
-        terms = (text.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(text))
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-        self.inverses = powers(INVERSE, len(text) + 1)
+        terms = text.astype(np.uint64)
+        terms += np.uint64(1)
+        terms *= _known_powers(BASE, len(text))
+        self.sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(terms, out=self.sums[1:])
+        self.inverses = _known_powers(INVERSE, len(text) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.inverses[start]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.blocks import block_count, dealt, group_starts, packed, unpacked
-from postlens.llm.byte_hashes import PrefixHashes, joined, mixed
+from postlens.llm.byte_hashes import BASE, PrefixHashes, joined, mixed, powers
 from postlens.llm.components import connected_components
 from postlens.llm.expressions import read_table
 from postlens.session import materialise, work_folder
@@ -38,8 +38,10 @@ FREQUENT = 1 << 22
 # Tokens in the prefixes of more sets than this tie them into a family.
 SMALL_GROUP = 24
 FAMILY_BLOCK = 512
-SPACE = np.zeros(256, bool)
-SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Which bytes belong to words.
+INSIDE = bytes(x not in b"\t\n\v\f\r " for x in range(256))
+# Words that are hashed at a time: few enough for a processor's cache.
+PIECE = 1 << 13
 PRINT = np.dtype([("print", "<i8")])
 POSTING = np.dtype([("token", "<u8"), ("set", "<i8"), ("size", "<u4"), ("order", "u1")])
 
@@ -49,35 +51,45 @@ def shingles(text: np.ndarray, bounds: np.ndarray, words: int = WORDS) -> tuple[
 
     A to Z count as lower case. A text with fewer words has one n-gram, all of them.
     """
-    text = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint8)
-    inside = ~SPACE[text]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    begins[bounds[:-1][bounds[:-1] < len(text)]] = inside[bounds[:-1][bounds[:-1] < len(text)]]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:] | begins[1:]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    owner = np.searchsorted(bounds, start, "right") - 1
-    hashes = [np.zeros(0, np.uint64)]
-    for at in range(0, len(start), 1 << 17):
-        s, e = start[at : at + (1 << 17)], end[at : at + (1 << 17)]
-        hashes.append(mixed(PrefixHashes(text[s[0] : e[-1]]).of(s - s[0], e - s[0])))
-    hashes = np.concatenate(hashes)
-    total = np.zeros(len(hashes), np.uint64)
-    counts = np.bincount(owner, minlength=len(bounds) - 1)
-    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes))
-    for j in range(words):
-        usable = np.flatnonzero(left > j)
-        total[usable] = mixed(total[usable] + hashes[usable + j] + np.uint64(j + 1))
-    first = np.repeat(np.cumsum(counts) - counts, counts) == np.arange(len(hashes))
-    chosen = (left >= words) | first
-    total, owner = total[chosen], owner[chosen]
-    order = np.lexsort((total, owner))
-    total, owner = total[order], owner[order]
+    raw = text.tobytes()
+    text, inside = np.frombuffer(raw.lower(), np.uint8), np.frombuffer(raw.translate(INSIDE), bool)
+    begins, ends = np.zeros(len(text) + 1, bool), np.zeros(len(text) + 1, bool)
+    begins[1:-1] = inside[1:] > inside[:-1]
+    inner = bounds[:-1][bounds[:-1] < len(text)]
+    begins[inner] = inside[inner]
+    ends[1:-1] = inside[:-1] & (begins[1:-1] | ~inside[1:])
+    ends[len(text)] = len(text) > 0 and inside[-1]
+    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    # Words past the last one count as zeros.
+    hashes = np.zeros(len(start) + words, np.uint64)
+    for at in range(0, len(start), PIECE):
+        s, e = start[at : at + PIECE], end[at : at + PIECE]
+        hashes[at : at + len(s)] = mixed(PrefixHashes(text[s[0] : e[-1]]).of(s - s[0], e - s[0]))
+    factors = powers(BASE, words)
+    total = np.empty(len(start), np.uint64)
+    for at in range(0, len(start), PIECE):
+        count = min(PIECE, len(start) - at)
+        total[at : at + count] = mixed(sum(hashes[at + j : at + j + count] * factors[j] for j in range(words)))
+    first = np.searchsorted(start, bounds)
+    counts = np.diff(first)
+    short = np.flatnonzero((counts > 0) & (counts < words))
+    own = np.arange(words) < counts[short, None]
+    total[first[short]] = mixed((hashes[first[short, None] + np.arange(words)] * factors * own).sum(1, dtype=np.uint64))
+    sizes = np.where(counts < words, np.minimum(counts, 1), counts - words + 1)
+    owner = np.repeat(np.arange(len(counts)), sizes)
+    total = total[np.arange(len(owner)) + np.repeat(first[:-1] - np.cumsum(sizes) + sizes, sizes)]
+    _sort_within(total, sizes)
     keep = group_starts(owner, total) if len(total) else np.zeros(0, int)
     return total[keep], owner[keep]
 
 
+def _sort_within(values: np.ndarray, sizes: np.ndarray) -> None:
+    """Sort each text's values in place; ``sizes`` tells how many each has. Many short sorts are faster than one long."""
+    ends = np.cumsum(sizes)
+    for low, high in zip((ends - sizes).tolist(), ends.tolist(), strict=True):
+        values[low:high].sort()
+
+
 def _identities(tokens: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """A 63-bit name for each text's set, equal for equal sets, and its size."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(tokens + np.uint64(7)), dtype=np.uint64)))
@@ -180,18 +192,19 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
                 prints = _prints(tokens, blocks)
                 at = np.minimum(np.searchsorted(frequent, prints), len(frequent) - 1)
                 heavy = np.where(frequent[at] == prints, classes[at].astype(np.uint64) + np.uint64(1), np.uint64(0))
+            heavy <<= np.uint64(58)
+            sizes = np.where(new, sizes, 0)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            size = sizes[owner]
+            kept = place < size + (-size * percent // 100) + _required(size)
             found = []
             for number, seed in enumerate(ORDERS):
-                rank = (mixed(tokens ^ np.uint64(seed)) >> np.uint64(6)) | (heavy << np.uint64(58))
-                order = np.lexsort((rank, owner))
-                own = owner[order]
-                place = np.arange(len(own)) - np.searchsorted(own, own)
-                size = sizes[own]
-                kept = place < size + (-size * percent // 100) + _required(size)
+                rank = (mixed(tokens ^ np.uint64(seed)) >> np.uint64(6)) | heavy
+                _sort_within(rank, sizes)
                 part = np.empty(int(kept.sum()), POSTING)
-                # 48 bits tell tokens apart well enough; a mix-up only adds a candidate.
-                part["token"], part["order"] = tokens[order][kept] >> np.uint64(16), number
-                part["set"], part["size"] = names[own[kept]], size[kept]
+                # The rank stands for the token. Its 48 bits tell tokens apart well enough; a mix-up only adds a candidate.
+                part["token"], part["order"] = (rank[kept] >> np.uint64(10)) & np.uint64((1 << 48) - 1), number
+                part["set"], part["size"] = names[owner[kept]], size[kept]
                 found.append(part)
             found = np.concatenate(found)
             rows = [(k, packed(x)) for k, x in dealt(found, (found["token"] % np.uint64(blocks)).astype(np.int64))]
