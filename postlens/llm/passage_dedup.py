@@ -10,9 +10,8 @@ one record per byte:
    document is removed at once. Many others share no more than the short string,
    which short hashes of the text on both sides of it tell. Where texts overlap
    in part, the run's text is fetched and its windows become suffixes to sort.
-3. The suffix sort is a merge sort that compares suffixes by their longest
-   common extension, found by binary search over prefix hashes. Neighbours
-   that agree over ``MIN_BYTES`` bytes are checked byte by byte.
+3. The suffix sort is a radix sort over the bytes themselves, several at a time.
+   Suffixes that differ early drop out of it early.
 
 Spark deals runs, texts and answers out by hash in packed blocks. Their number
 follows the size of all texts, so a block stays small whatever the input's size.
@@ -36,8 +35,8 @@ from postlens.session import work_folder
 MIN_BYTES = 50
 # Short strings inside a window: longer ones make more runs, shorter ones more chance meetings.
 GRAM = 16
-# Window starts that are hashed at a time, which bounds the memory for texts of any length.
-STRIDE = 1 << 20
+# Window starts that are hashed at a time: few enough for a processor's cache, for texts of any length.
+STRIDE = 1 << 16
 # Windows after which a run in a text that repeats itself is cut.
 LONG_RUN = 64
 
@@ -147,60 +146,41 @@ def _may_share_windows(runs: np.ndarray) -> np.ndarray:
     )
 
 
-def _common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
-    """Bytes, up to ``width``, over which the suffixes at ``a`` and ``b`` agree."""
-    common = np.zeros(len(a), np.int64)
-    step = 1 << (width.bit_length() - 1)
-    while step:
-        longer = np.minimum(common + step, width)
-        common = np.where(hashes.of(a, a + longer) == hashes.of(b, b + longer), longer, common)
-        step >>= 1
-    return common
-
-
 def sort_suffixes(text: np.ndarray, at: np.ndarray, groups: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Order suffixes by group and then by their first ``width`` bytes, and number the different ones.
 
-    A bottom-up merge sort over all groups at once: in each pass every suffix
-    finds its rank in the neighbouring sorted run by binary search. Returns the
-    order and, for each suffix in it, the number of its class of equals.
+    A radix sort from the first byte on: each pass orders the suffixes that
+    are still equal by as many of their next bytes as fit into one number beside
+    their class. Every suffix must have ``width`` bytes. Returns the order and,
+    for each suffix in it, the number of its class of equals.
     """
-    hashes = PrefixHashes(text)
-    order = np.argsort(groups, kind="stable")
-    starts = group_starts(groups[order])
-    sizes = np.diff(np.append(starts, len(order)))
-    base, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-    place = np.arange(len(order)) - base
-    run = 1
-    while run < sizes.max(initial=0):
-        active = np.flatnonzero(size > run)
-        own, begin, rank = at[order[active]], base[active], place[active]
-        block = rank // run
-        other = (block ^ 1) * run
-        low, high = np.zeros(len(active), np.int64), np.clip(size[active] - other, 0, run)
-        while (open_ := np.flatnonzero(low < high)).size:
-            middle = (low[open_] + high[open_]) // 2
-            a, b = own[open_], at[order[begin[open_] + other[open_] + middle]]
-            common = _common_extension(hashes, a, b, width)
-            ends = common >= width
-            common[ends] = 0
-            less = np.where(ends, block[open_] % 2 == 1, text[b + common] < text[a + common])
-            low[open_], high[open_] = np.where(less, middle + 1, low[open_]), np.where(less, high[open_], middle)
-        moved = order[active]
-        order[begin + block // 2 * 2 * run + rank % run + low] = moved
-        run *= 2
-    a, b = at[order[:-1]], at[order[1:]]
-    same = (groups[order[1:]] == groups[order[:-1]]) & (_common_extension(hashes, a, b, width) == width)
-    for part in np.array_split(np.flatnonzero(same), len(same) * width // STRIDE + 1):
-        span = np.arange(width)
-        if (text[a[part, None] + span] != text[b[part, None] + span]).any():
-            # Two different strings share a hash: order this block by the bytes themselves.
-            strings = np.ascontiguousarray(text[at[:, None] + span]).view(f"V{width}").ravel()
-            classes = np.unique(strings, return_inverse=True)[1]
-            order = np.lexsort((classes, groups))
-            same = (np.diff(groups[order]) == 0) & (np.diff(classes[order]) == 0)
+    order = np.argsort(groups)
+    classes = _numbered(groups[order])
+    padded = np.concatenate((text, np.zeros(8, np.uint8)))
+    # The eight bytes from each place on, as one number.
+    ahead = np.ndarray(len(text) + 1, ">u8", padded, strides=(1,))
+    done = 0
+    while done < width and len(order):
+        same = np.append(False, classes[1:] == classes[:-1])
+        open_ = np.flatnonzero(same | np.append(same[1:], False))
+        if not len(open_):
             break
-    return order, np.cumsum(np.append(0, ~same)) if len(order) else np.zeros(0, np.int64)
+        own = _numbered(classes[open_]).astype(np.uint64)
+        taken = min((64 - int(own[-1]).bit_length()) // 8, width - done)
+        keys = ahead[at[order[open_]] + done].astype(np.uint64) >> np.uint64(64 - 8 * taken) | own << np.uint64(8 * taken % 64)
+        by_key = np.argsort(keys)
+        order[open_] = order[open_[by_key]]
+        keys = keys[by_key]
+        new = np.append(True, classes[1:] != classes[:-1])
+        new[open_[1:]] |= keys[1:] != keys[:-1]
+        classes = np.cumsum(new) - 1
+        done += taken
+    return order, classes
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 for groups of equal neighbours."""
+    return np.cumsum(np.append(False, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
 
 
 def _repeated_windows(requests: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:

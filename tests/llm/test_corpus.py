@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from postlens.llm import (
     quality_rules,
     vector_search,
 )
+from postlens.llm.byte_hashes import joined
 from postlens.llm.components import connected_components
 
 WORDS = [f"{a}{b}" for a in ("ba", "ke", "li", "mo", "nu", "Pra", "sté") for b in ("d", "f", "g", "ra", "sto", "ti")]
@@ -90,6 +94,30 @@ def test_suffixes_are_sorted_and_equals_numbered():
     assert len(set(zip(classes, strings, strict=True))) == len(set(strings)) == len(set(classes))
 
 
+def test_many_equal_suffixes_are_sorted_in_few_passes():
+    text = np.frombuffer(b"round and round it goes; " * 8000, np.uint8)
+    at = np.arange(len(text) - 50)
+    began = time.process_time()
+    order, classes = passage_dedup.sort_suffixes(text, at, np.zeros(len(at), np.uint64), 50)
+    assert time.process_time() - began < 5
+    assert classes[-1] == 24 and (np.diff(text[at[order]].astype(int)) >= 0).all()
+
+
+@pytest.mark.parametrize("words", [2, 5])
+def test_word_groups_are_those_of_each_text(words):
+    texts = ["", "a", "A b", " a  b c\td ", "a b c d e", "x a b c d e a b c d e", "\n", "é É b c d e", prose(3, 9000)]
+    found, owner = jaccard_join.shingles(*joined(pa.array([*texts, None])), words)
+    names = {}
+    for i, text in enumerate(texts):
+        split = re.sub("[A-Z]", lambda x: x[0].lower(), text).split()
+        groups = {tuple(split[j : j + words]) for j in range(max(1, len(split) - words + 1))} if split else set()
+        names[i] = groups
+        assert (owner == i).sum() == len(groups)
+    for i, x in names.items():
+        for j, y in names.items():
+            assert len(np.intersect1d(found[owner == i], found[owner == j])) == len(x & y)
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     sets = {}
     for doc, text in texts.items():
