@@ -141,3 +141,16 @@ def test_a_retrained_model_moves_every_post_once(spark, sf001):
 def test_train_and_name(spark, sf001):
     names = jobs.train_and_name(spark, sf001).collect()
     assert sorted(r["prediction"] for r in names) == list(range(topics.K))
+
+
+def test_a_fit_computes_its_training_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(f"p{i}", f"cat dog bird {i % 9}") for i in range(60)], "id string, text string")
+    topics.fit_topic_model(rows.mapInArrow(counted, rows.schema), k=2)
+    assert computed.value == 60
