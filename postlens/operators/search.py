@@ -7,6 +7,8 @@ skips most of their row groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +32,45 @@ def title_column() -> Column:
     return F.coalesce("reddit_payload.title", "twitter_payload.text", "imgur_payload.title", "memedroid_payload.title")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def count_words(text: Column, title: Column) -> Column:
+    """Each word of one post once, with its occurrences among the words of text and title; null without words.
+
+    Counted within the post's row, so that no task holds the words of many posts at once. Equal words are neighbours
+    after sorting, those of the title last; each run of them is one entry.
+    """
+    marked = F.concat(F.transform(text, lambda w: F.struct(w.alias("word"), F.lit(False).alias("title"))),
+                      F.transform(title, lambda w: F.struct(w.alias("word"), F.lit(True).alias("title"))))
+
+    def entries(words: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1),
+                          lambda i: ~F.get(words, i - 1)["word"].eqNullSafe(F.get(words, i)["word"]))
+        return F.when(F.size(words) > 0, _once(starts, lambda at: F.transform(at, lambda start, n: entry(words, at, start, n))))
+
+    def entry(words: Column, starts: Column, start: Column, n: Column) -> Column:
+        length = F.coalesce(F.get(starts, n + 1), F.size(words)) - start
+        in_title = F.size(F.filter(F.slice(words, start + 1, length), lambda w: w["title"]))
+        return F.struct(F.get(words, start)["word"].alias("word"), (length - in_title).cast("bigint").alias("in_text"),
+                        in_title.cast("bigint").alias("in_title"))
+
+    return _once(F.sort_array(marked), entries)
+
+
 def index_words(posts: DataFrame) -> DataFrame:
-    """One row per word and post with the word's occurrences in text and title, and the number of posts that hold it."""
-    rows = P.with_payloads(posts).select("id", F.explode(F.concat(
-        F.transform(words_of(F.col("text")), lambda w: F.struct(w.alias("word"), F.lit(0).alias("title"))),
-        F.transform(words_of(title_column()), lambda w: F.struct(w.alias("word"), F.lit(1).alias("title"))))).alias("w"))
-    counts = rows.groupBy("w.word", "id").agg(
-        F.sum(1 - F.col("w.title")).alias("in_text"), F.sum("w.title").alias("in_title"))
+    """One row per word and post with the word's occurrences in text and title, and the number of posts that hold it.
+
+    ``posts`` holds each id once.
+    """
+    texts = P.with_payloads(posts).select("id", words_of(F.col("text")).alias("text"), words_of(title_column()).alias("title"))
+    counts = texts.select("id", F.inline(count_words(F.col("text"), F.col("title"))))
     # Counted apart and joined back: a window would gather a frequent word's posts in one task.
-    totals = counts.groupBy("word").agg(F.count(F.lit(1)).alias("posts"))
-    return counts.join(totals, "word")
+    held = texts.select(F.explode(F.array_distinct(F.concat("text", "title"))).alias("word"))
+    totals = held.groupBy("word").agg(F.count(F.lit(1)).alias("posts"))
+    return counts.join(totals, "word").select("word", "id", "in_text", "in_title", "posts")
 
 
 def shelf_of(word: Column) -> Column:

@@ -161,3 +161,17 @@ def test_exports_add_only_what_the_tables_lack(spark, tmp_path):
     tables.load_export(export, "second")
     assert {name: tables.read(name).count() for name in serving_tables.SCHEMAS} == before
     assert not any(r.new_post or r.new_score or r.new_cluster for r in tables.view("second").collect())
+
+
+def test_words_are_counted_within_their_post(spark):
+    # Made-up captions.
+    posts = spark.createDataFrame([("a", "reddit", "Me_irl, ME!", '{"title": "Café 24 me"}'), ("b", "reddit", None, '{"title": "cat CAT"}'),
+                                   ("c", "reddit", "dog cat dog", None), ("d", "reddit", "?!", None)],
+                                  "id string, source string, text string, additional_data string")
+    index = search.index_words(posts)
+    assert {tuple(r) for r in index.select("word", "id", "in_text", "in_title", "posts").collect()} == {
+        ("me", "a", 2, 1, 1), ("irl", "a", 1, 0, 1), ("café", "a", 0, 1, 1), ("24", "a", 0, 1, 1),
+        ("cat", "b", 0, 2, 2), ("cat", "c", 1, 0, 2), ("dog", "c", 2, 0, 1)}
+    # The only aggregate counts the posts of each word: none holds the words of many posts.
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
