@@ -80,3 +80,10 @@ def test_dedup_with_one_hot_id(spark):
     out = {r["id"]: r for r in dedup_posts(df).collect()}
     assert len(out) == 6001
     assert out["hot"]["batch_ts"] == base and out["hot"]["additional_data"] == '{"upvotes": 0}'
+
+
+def test_texts_are_deduplicated_without_the_fields_that_cannot_change_them(spark, sf001, odd):
+    for folder in (sf001, odd):
+        texts, whole = posts.load_texts(spark, folder), posts.load_posts(spark, folder).select("id", "text")
+        assert texts.exceptAll(whole).isEmpty() and whole.exceptAll(texts).isEmpty()
+    assert "image_path" not in texts._jdf.queryExecution().executedPlan().toString()
