@@ -154,3 +154,15 @@ def test_a_fit_computes_its_training_rows_once(spark):
     rows = spark.createDataFrame([(f"p{i}", f"cat dog bird {i % 9}") for i in range(60)], "id string, text string")
     topics.fit_topic_model(rows.mapInArrow(counted, rows.schema), k=2)
     assert computed.value == 60
+
+
+def test_fits_read_words_that_are_split_once(features):
+    for df in (features.posts, features.training.select("words")):
+        assert "split" not in (plan := df._jdf.queryExecution().executedPlan().toString()) and "UDF" not in plan
+
+
+def test_a_frequent_word_is_found_behind_many_rare_ones(spark):
+    # Made-up words: only the last texts share one.
+    rows = [(f"{i:05}", [f"rare{i}"]) for i in range(3000)] + [(f"9{i:04}", ["cat"]) for i in range(5)]
+    tokens = spark.createDataFrame(rows, "id string, words array<string>").coalesce(1)
+    assert type(topics.word_vector_stages(tokens)[0]).__name__ == "Word2Vec"
