@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import topics, virality
 from postlens.plans import jobs
+from postlens.session import materialise, work_folder
 from tests.conftest import assert_same_rows
 
 
@@ -166,3 +167,12 @@ def test_a_frequent_word_is_found_behind_many_rare_ones(spark):
     rows = [(f"{i:05}", [f"rare{i}"]) for i in range(3000)] + [(f"9{i:04}", ["cat"]) for i in range(5)]
     tokens = spark.createDataFrame(rows, "id string, words array<string>").coalesce(1)
     assert type(topics.word_vector_stages(tokens)[0]).__name__ == "Word2Vec"
+
+
+@pytest.mark.parametrize("job", [jobs.full_backfill])
+def test_jobs_store_the_scored_posts_once(spark, odd, monkeypatch, job):
+    stored = []
+    monkeypatch.setattr(jobs, "default_store_root", lambda spark, folder: work_folder(spark, "stored_once"))
+    monkeypatch.setattr(jobs, "materialise", lambda df: stored.append(df) or materialise(df))
+    job(spark, odd)
+    assert len(stored) == 1
