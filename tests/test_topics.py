@@ -169,7 +169,7 @@ def test_a_frequent_word_is_found_behind_many_rare_ones(spark):
     assert type(topics.word_vector_stages(tokens)[0]).__name__ == "Word2Vec"
 
 
-@pytest.mark.parametrize("job", [jobs.full_backfill])
+@pytest.mark.parametrize("job", [jobs.full_backfill, jobs.hourly_score])
 def test_jobs_store_the_scored_posts_once(spark, odd, monkeypatch, job):
     stored = []
     monkeypatch.setattr(jobs, "default_store_root", lambda spark, folder: work_folder(spark, "stored_once"))
